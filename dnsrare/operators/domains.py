@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrare.functions.domains import (
+    DOMAIN_PARTS_SQL,
+    ENTROPY_SQL,
     domain_class,
     name_labels,
     split_labels,
@@ -110,3 +112,24 @@ def page_host_domains(pages: DataFrame, popular: DataFrame, user_domain: str | N
 
 POPULAR_DOMAINS_SQL = """
 SELECT DISTINCT split_part(host, '.', 1) AS domain FROM top_domains WHERE host IS NOT NULL"""
+
+
+DOMAIN_SPLIT_SQL = (
+    "SELECT id, dns_qry_name, domain, subdomain FROM ("
+    + DOMAIN_PARTS_SQL.format(name="dns_qry_name", source="({clean})")
+    + ")"
+)
+
+SUBDOMAIN_ENTROPY_SQL = (
+    "SELECT id, subdomain, " + ENTROPY_SQL.format(text="subdomain") + " AS subdomain_entropy FROM ("
+    + DOMAIN_PARTS_SQL.format(name="dns_qry_name", source="({clean})") + ")"
+)
+
+DOMAIN_STATS_SQL = (
+    "SELECT id, ip_dst, dns_qry_name, domain, "
+    "CAST(CASE WHEN domain = 'norvane' THEN 2 WHEN domain IN (SELECT domain FROM (" + POPULAR_DOMAINS_SQL
+    + ")) THEN 1 ELSE 0 END AS INTEGER) AS top_domain, subdomain, "
+    "CAST(CASE WHEN subdomain = 'None' THEN 0 ELSE length(subdomain) END AS INTEGER) AS subdomain_length, "
+    + ENTROPY_SQL.format(text="subdomain") + " AS subdomain_entropy, num_periods FROM ("
+    + DOMAIN_PARTS_SQL.format(name="dns_qry_name", source="({clean})") + ")"
+)

@@ -127,3 +127,6 @@ _COUNTS_SQL = f"""count(*) AS total,
 REJECT_COUNTS_SQL = f"SELECT {_COUNTS_SQL} FROM dns_log"
 
 INDEX_QUALITY_SUMMARY_SQL = f"SELECT index, {_COUNTS_SQL} FROM dns_log GROUP BY index"
+
+# Whether {c} is a plain decimal number, in DuckDB.
+NUMBER_SQL = "coalesce(regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)"

@@ -193,3 +193,45 @@ def cuts_frame(spark, cuts: Mapping[str, Sequence[float]], levels: Mapping[str,
         T.StructField("cut", T.DoubleType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB).  {clean} is the clean-records query; {number} tests a column.
+ECDF_FRAME_LEN_SQL = """
+WITH v AS (SELECT CAST(frame_len AS DOUBLE) AS value FROM ({clean}) WHERE {number_frame_len}),
+d AS (SELECT value, count(*) AS rows FROM v GROUP BY value)
+SELECT value, rows, CAST(sum(rows) OVER (ORDER BY value) AS DOUBLE) / sum(rows) OVER () AS ecdf FROM d"""
+
+_LEVEL_CUT_SQL = """
+WITH v AS ({values}),
+d AS (SELECT {keys} value, sum(w) AS w FROM v GROUP BY ALL),
+c AS (SELECT *, sum(w) OVER (PARTITION BY {partition} ORDER BY value) AS cum,
+             sum(w) OVER (PARTITION BY {partition}) AS total FROM d),
+l AS (SELECT * FROM (VALUES {levels}) AS t(position, t, num, den))
+"""
+
+EXACT_TIME_QUANTILES_SQL = _LEVEL_CUT_SQL.format(
+    values="SELECT CAST(unix_tstamp AS DOUBLE) AS value, 1 AS w FROM ({clean}) WHERE {number_unix_tstamp}",
+    keys="", partition="1",
+    levels="(0, 0.001, 1, 1000), (1, 0.01, 1, 100), (2, 0.25, 1, 4), (3, 0.5, 1, 2), (4, 0.75, 3, 4), "
+           "(5, 0.99, 99, 100), (6, 0.999, 999, 1000), (7, 1.0, 1, 1)",
+) + """
+SELECT CAST(l.t AS DOUBLE) AS t, coalesce(min(value) FILTER (WHERE cum * den >= total * num),
+                                          'Infinity'::DOUBLE) AS quantile
+FROM l LEFT JOIN c ON true GROUP BY l.t"""
+
+_DECILE_LEVELS = ", ".join(f"({i}, {i + 1}, 10)" for i in range(10))
+
+DECILE_CUTS_SQL = """
+WITH v AS (
+  SELECT 'frame_len' AS feature, CAST(frame_len AS DOUBLE) AS value FROM ({clean}) WHERE {number_frame_len}
+  UNION ALL
+  SELECT 'unix_tstamp', CAST(unix_tstamp AS DOUBLE) FROM ({clean}) WHERE {number_unix_tstamp}),
+d AS (SELECT feature, value, count(*) AS w FROM v GROUP BY ALL),
+c AS (SELECT *, sum(w) OVER (PARTITION BY feature ORDER BY value) AS cum,
+             sum(w) OVER (PARTITION BY feature) AS total FROM d),
+f AS (SELECT * FROM (VALUES ('frame_len'), ('unix_tstamp')) AS f(feature)),
+l AS (SELECT * FROM (VALUES """ + _DECILE_LEVELS + """) AS t(position, num, den))
+SELECT f.feature, CAST(l.position AS INTEGER) AS position,
+       coalesce(min(c.value) FILTER (WHERE c.cum * l.den >= c.total * l.num), 'Infinity'::DOUBLE) AS cut
+FROM f CROSS JOIN l LEFT JOIN c ON c.feature = f.feature
+GROUP BY f.feature, l.position"""
