@@ -136,6 +136,9 @@ def fit_lda_joins(pairs: DataFrame, vocabulary: int, k: int, alpha: float, beta:
 WORD_SIDE_MAX_BYTES = 256 * 1024 * 1024
 # Largest set of per-partition word sums fetched without a shuffle.
 PARTIALS_MAX_BYTES = 64 * 1024 * 1024
+# Target client-word pairs per partition of the EM state, and the fewest worth a core.
+PAIRS_PER_PARTITION = 200_000
+MIN_PAIRS_PER_PARTITION = 5_000
 # Iterations between reliable checkpoints of the per-doc state.
 CHECKPOINT_EVERY = 10
 
@@ -148,17 +151,20 @@ def fit_lda(corpus: DataFrame, k: int = 20, alpha: float = 1.02, beta: float = 1
         raise ValueError("EM needs alpha > 1 and beta > 1")
     spark = corpus.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (
-        corpus.select(
+    selected = corpus.select(
             F.col(doc_col).cast("string").alias("doc"),
             F.col(word_col).cast("string").alias("word"),
             F.col(count_col).cast("double").alias("n"),
-        )
-        .filter(F.col("n") > 0)
-        .repartition(n_parts, "doc")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+        ).filter(F.col("n") > 0)
+    if partitions is None:
+        # Size partitions by pairs (each task keeps its docs' state for the
+        # whole fit), spread over the cores when there is enough work.
+        pair_count = selected.count()
+        cores = max(1, spark.sparkContext.defaultParallelism)
+        wanted = -(-pair_count // PAIRS_PER_PARTITION)
+        spread = min(cores, -(-pair_count // MIN_PAIRS_PER_PARTITION))
+        partitions = max(1, min(cores * 4, max(wanted, spread)))
+    pairs = selected.repartition(partitions, "doc").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         max_words = max(1, WORD_SIDE_MAX_BYTES // (8 * k))
         listed = [r["word"] for r in pairs.select("word").distinct().limit(max_words + 1).collect()]
@@ -175,36 +181,51 @@ def _word_side(nwk: np.ndarray, beta: float) -> np.ndarray:
     return (nwk + (beta - 1.0)) / (nwk.sum(axis=0) + vocabulary * (beta - 1.0))
 
 
+STATE_SCHEMA = "kind byte, doc string, word_id int, n double, counts array<double>, word_ids array<int>"
+PAIR, WORD, DOC = 0, 1, 2
+
+
+def _flat_sums(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Row sums of ``values`` (m × K) grouped by integer ``keys``, as size × K."""
+    k = values.shape[1]
+    flat = (keys[:, None] * k + np.arange(k)).ravel()
+    return np.bincount(flat, weights=values.ravel(), minlength=size * k).reshape(size, k)
+
+
 def _em_step(word_side_bc, alpha: float, k: int):
     """One EM step over a partition whose rows are grouped by doc.
 
-    Pair rows (kind 0) come back with their doc's new counts; one doc row
-    (kind 2) per doc carries the same counts; per-word partial sums (kind 1)
-    close the partition.
+    Each doc is one DOC row holding its K topic counts followed by its PAIR
+    rows (doc, word_id, n).  The step returns the same layout with new doc
+    counts and closes the partition with one WORD row: the ids of the words
+    it saw and their partial sums of the responsibilities (flattened, K per
+    word), the only data that leaves the partition.
     """
-    dcols = [f"d{t}" for t in range(k)]
 
-    def update(part: pd.DataFrame, word_acc: np.ndarray):
+    def update(part: pd.DataFrame, word_acc: np.ndarray) -> pd.DataFrame:
         a = word_side_bc.value
-        ids = part["word_id"].to_numpy()
-        n = part["n"].to_numpy()
-        resp = a[ids] * (part[dcols].to_numpy() + (alpha - 1.0))
+        is_doc = (part["kind"] == DOC).to_numpy()
+        doc_part, pair_part = part[is_doc], part[~is_doc]
+        docs = pd.Index(doc_part["doc"])
+        counts = np.vstack(doc_part["counts"].to_numpy()) if len(docs) else np.zeros((0, k))
+        codes = docs.get_indexer(pair_part["doc"])
+        ids = pair_part["word_id"].to_numpy()
+        n = pair_part["n"].to_numpy()
+        resp = a[ids] * (counts[codes] + (alpha - 1.0))
         contrib = resp / resp.sum(axis=1, keepdims=True) * n[:, None]
-        np.add.at(word_acc, ids, contrib)
-        codes, docs = pd.factorize(part["doc"], sort=False)
-        per_doc = np.zeros((len(docs), k))
-        np.add.at(per_doc, codes, contrib)
-        pair_rows = pd.DataFrame(per_doc[codes], columns=dcols)
-        pair_rows.insert(0, "n", n)
-        pair_rows.insert(0, "word_id", ids.astype("int32"))
-        pair_rows.insert(0, "doc", part["doc"].to_numpy())
-        pair_rows.insert(0, "kind", np.zeros(len(part), dtype="int8"))
-        doc_rows = pd.DataFrame(per_doc, columns=dcols)
-        doc_rows.insert(0, "n", np.nan)
-        doc_rows.insert(0, "word_id", np.full(len(docs), -1, dtype="int32"))
-        doc_rows.insert(0, "doc", np.asarray(docs, dtype=object))
-        doc_rows.insert(0, "kind", np.full(len(docs), 2, dtype="int8"))
-        return pd.concat([pair_rows, doc_rows], ignore_index=True)
+        word_acc += _flat_sums(ids, contrib, word_acc.shape[0])
+        new_counts = _flat_sums(codes, contrib, len(docs))
+        doc_rows = pd.DataFrame({
+            "kind": np.full(len(docs), DOC, dtype="int8"),
+            "doc": doc_part["doc"].to_numpy(),
+            "word_id": np.full(len(docs), -1, dtype="int32"),
+            "n": np.full(len(docs), np.nan),
+            "counts": list(new_counts),
+            "word_ids": [None] * len(docs),
+        })
+        out = pd.concat([doc_rows, pair_part], ignore_index=True)
+        order = np.concatenate([np.arange(len(docs)) * 2, codes * 2 + 1])
+        return out.iloc[np.argsort(order, kind="stable")]
 
     def run(batches):
         word_acc = np.zeros_like(word_side_bc.value)
@@ -223,21 +244,33 @@ def _em_step(word_side_bc, alpha: float, k: int):
         if pending is not None and not pending.empty:
             yield update(pending, word_acc)
         used = np.flatnonzero(word_acc.any(axis=1))
-        words = pd.DataFrame(word_acc[used], columns=dcols)
-        words.insert(0, "n", np.nan)
-        words.insert(0, "word_id", used.astype("int32"))
-        words.insert(0, "doc", None)
-        words.insert(0, "kind", np.ones(len(used), dtype="int8"))
-        yield words
+        if len(used):
+            yield pd.DataFrame({
+                "kind": np.array([WORD], dtype="int8"), "doc": [None],
+                "word_id": np.array([-1], dtype="int32"), "n": [np.nan],
+                "counts": [word_acc[used].ravel()], "word_ids": [used.astype("int32")],
+            })
 
     return run
 
 
-def _word_counts(df: DataFrame, vocabulary: int, dcols: list[str]) -> np.ndarray:
-    """(word_id, counts...) rows as a dense V × K array, fetched through Arrow."""
-    pdf = df.select("word_id", *dcols).toPandas()
-    nwk = np.zeros((vocabulary, len(dcols)))
-    np.add.at(nwk, pdf["word_id"].to_numpy(), pdf[dcols].to_numpy(dtype="float64"))
+def _word_counts(df: DataFrame, vocabulary: int, k: int, aggregate: bool) -> np.ndarray:
+    """WORD rows (word_ids, flattened counts) summed into a dense V × K array.
+
+    Without ``aggregate`` the driver fetches one row per partition through
+    Arrow; with it, a Spark aggregation first reduces them to one value per
+    word and topic.
+    """
+    nwk = np.zeros((vocabulary, k))
+    if aggregate:
+        pdf = (df.select("word_ids", F.posexplode("counts"))
+               .select(F.element_at("word_ids", (F.col("pos") / k).cast("int") + 1).alias("word_id"),
+                       (F.col("pos") % k).alias("topic"), "col")
+               .groupBy("word_id", "topic").agg(F.sum("col").alias("value")).toPandas())
+        nwk[pdf["word_id"].to_numpy(), pdf["topic"].to_numpy()] = pdf["value"].to_numpy()
+        return nwk
+    for ids, counts in df.select("word_ids", "counts").toPandas().itertuples(index=False):
+        nwk += _flat_sums(np.asarray(ids), np.asarray(counts).reshape(-1, k), vocabulary)
     return nwk
 
 
@@ -252,54 +285,49 @@ def fit_lda_broadcast(pairs: DataFrame, vocabulary_words: list[str], k: int, alp
     sc = spark.sparkContext
     vocabulary = len(vocabulary_words)
     n_parts = pairs.rdd.getNumPartitions()
-    dcols = [f"d{t}" for t in range(k)]
     words = spark.createDataFrame(list(enumerate(vocabulary_words)), "word_id int, word string")
-    words_side = F.broadcast(words)
 
-    start = _start_contributions(pairs.join(words_side, "word"), k, seed, ["doc", "word_id"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    start = _start_contributions(pairs.join(F.broadcast(words), "word"), k, seed,
+                                 ["doc", "word_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     ndk = _sums(start, "doc", "d", k)
+    doc_rows = ndk.select(
+        F.lit(DOC).cast("byte").alias("kind"), "doc", F.lit(-1).alias("word_id"),
+        F.lit(None).cast("double").alias("n"), F.array(*[F.col(f"d{t}") for t in range(k)]).alias("counts"),
+        F.lit(None).cast("array<int>").alias("word_ids"))
+    pair_rows = start.select(
+        F.lit(PAIR).cast("byte").alias("kind"), "doc", "word_id", F.col("_n").alias("n"),
+        F.lit(None).cast("array<double>").alias("counts"),
+        F.lit(None).cast("array<int>").alias("word_ids"))
     state = materialize(
-        start.select("doc", "word_id", F.col("_n").alias("n"))
-        .join(ndk, "doc")
-        .sortWithinPartitions("doc")
+        doc_rows.unionByName(pair_rows).repartition(n_parts, "doc")
+        .sortWithinPartitions("doc", F.col("kind").desc())
     )
-    nwk = _word_counts(_sums(start, "word_id", "d", k), vocabulary, dcols)
+    nwk = np.zeros((vocabulary, k))
+    start_words = _sums(start, "word_id", "d", k).toPandas()
+    nwk[start_words["word_id"].to_numpy()] = start_words[[f"d{t}" for t in range(k)]].to_numpy()
     start.unpersist()
 
-    schema = (
-        "kind byte, doc string, word_id int, n double, "
-        + ", ".join(f"{c} double" for c in dcols)
-    )
+    # Fetch per-partition word sums directly while they are small.
+    aggregate = n_parts * vocabulary * k * 8 > PARTIALS_MAX_BYTES
     out = None
-    docs = ndk.select("doc", *dcols)
     for it in range(max_iterations):
         side = sc.broadcast(_word_side(nwk, beta))
-        step = state.mapInPandas(_em_step(side, alpha, k), schema).persist(
+        step = state.mapInPandas(_em_step(side, alpha, k), STATE_SCHEMA).persist(
             StorageLevel.MEMORY_AND_DISK)
-        partials = step.filter(F.col("kind") == 1)
-        if n_parts * vocabulary * k * 8 <= PARTIALS_MAX_BYTES:
-            # Few partitions: fetch the per-partition sums and add them here.
-            nwk = _word_counts(partials, vocabulary, dcols)
-        else:
-            nwk = _word_counts(partials.groupBy("word_id").agg(*[F.sum(c).alias(c) for c in dcols]),
-                               vocabulary, dcols)
-        next_state = step.filter(F.col("kind") == 0).select("doc", "word_id", "n", *dcols)
-        docs = step.filter(F.col("kind") == 2).select("doc", *dcols)
+        nwk = _word_counts(step.filter(F.col("kind") == WORD), vocabulary, k, aggregate)
+        next_state = step.filter(F.col("kind") != WORD)
         if (it + 1) % CHECKPOINT_EVERY == 0 and it + 1 < max_iterations:
             next_state = materialize(next_state)
         if out is not None:
             out.unpersist()
         side.unpersist()
         out, state = step, next_state
-    docs = materialize(docs)
+    docs = materialize(state.filter(F.col("kind") == DOC).select("doc", "counts"))
     if out is not None:
         out.unpersist()
 
-    doc_total = F.col("d0")
-    for t in range(1, k):
-        doc_total = doc_total + F.col(f"d{t}")
-    theta = docs.select("doc", F.array(*[F.col(c) / doc_total for c in dcols]).alias("probs"))
+    total = F.aggregate("counts", F.lit(0.0), lambda acc, x: acc + x)
+    theta = docs.select("doc", F.transform("counts", lambda x: x / total).alias("probs"))
     phi_values = nwk / nwk.sum(axis=0)
     phi = spark.createDataFrame(
         pd.DataFrame({"word": vocabulary_words, "probs": [row.tolist() for row in phi_values]}),
