@@ -57,11 +57,16 @@ class TopicModel:
     k: int
 
 
-def _hash_start(k: int, seed: str):
-    """The K start weights of a pair, from md5('seed|doc|word|k')."""
+def _hash_start(k: int, seed: str, model_sep: str | None = None):
+    """The K start weights of a pair, from md5('seed|doc|word|k'); in a
+    many-model fit the model prefix is left out, so each model starts as its
+    own fit would."""
+    doc, word = F.col("doc"), F.col("word")
+    if model_sep is not None:
+        doc, word = F.substring_index(doc, model_sep, -1), F.substring_index(word, model_sep, -1)
     cols = []
     for t in range(k):
-        digest = F.md5(F.concat_ws("|", F.lit(seed), F.col("doc"), F.col("word"), F.lit(str(t))))
+        digest = F.md5(F.concat_ws("|", F.lit(seed), doc, word, F.lit(str(t))))
         value = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
         cols.append((F.lit(1) + F.pmod(value, F.lit(1000))).cast("double"))
     return cols
@@ -74,10 +79,10 @@ def _weighted(cols, n_col="n"):
     return [(F.col(n_col) * c / total) for c in cols]
 
 
-def _start_contributions(df: DataFrame, k: int, seed: str, keys) -> DataFrame:
+def _start_contributions(df: DataFrame, k: int, seed: str, keys, model_sep: str | None = None) -> DataFrame:
     """n times the normalized hashed start weights, as columns _c0.._c{k-1};
     the count itself is kept as _n."""
-    raw = df.select(*keys, "n", *[c.alias(f"_h{t}") for t, c in enumerate(_hash_start(k, seed))])
+    raw = df.select(*keys, "n", *[c.alias(f"_h{t}") for t, c in enumerate(_hash_start(k, seed, model_sep))])
     return raw.select(*keys, F.col("n").alias("_n"), *[
         c.alias(f"_c{t}") for t, c in enumerate(_weighted([F.col(f"_h{t}") for t in range(k)]))])
 
@@ -145,8 +150,13 @@ CHECKPOINT_EVERY = 10
 
 def fit_lda(corpus: DataFrame, k: int = 20, alpha: float = 1.02, beta: float = 1.001,
             max_iterations: int = 50, seed: str = "0", doc_col: str = "doc",
-            word_col: str = "word", count_col: str = "n", partitions: int | None = None) -> TopicModel:
-    """Fit LDA by EM on a (doc, word, count) table; returns theta and phi tables."""
+            word_col: str = "word", count_col: str = "n", partitions: int | None = None,
+            model_sep: str | None = None) -> TopicModel:
+    """Fit LDA by EM on a (doc, word, count) table; returns theta and phi tables.
+
+    With ``model_sep`` the table holds many independent corpora: doc and word
+    values are '<model><sep><name>' and each model is fitted on its own.
+    """
     if alpha <= 1 or beta <= 1:
         raise ValueError("EM needs alpha > 1 and beta > 1")
     spark = corpus.sparkSession
@@ -169,16 +179,29 @@ def fit_lda(corpus: DataFrame, k: int = 20, alpha: float = 1.02, beta: float = 1
         max_words = max(1, WORD_SIDE_MAX_BYTES // (8 * k))
         listed = [r["word"] for r in pairs.select("word").distinct().limit(max_words + 1).collect()]
         if len(listed) <= max_words:
-            return fit_lda_broadcast(pairs, sorted(listed), k, alpha, beta, max_iterations, seed)
+            return fit_lda_broadcast(pairs, sorted(listed), k, alpha, beta, max_iterations, seed,
+                                     model_sep)
+        if model_sep is not None:
+            raise ValueError("many-model fits need a vocabulary within the broadcast budget")
         vocabulary = pairs.select("word").distinct().count()
         return fit_lda_joins(pairs, vocabulary, k, alpha, beta, max_iterations, seed)
     finally:
         pairs.unpersist()
 
 
-def _word_side(nwk: np.ndarray, beta: float) -> np.ndarray:
-    vocabulary = nwk.shape[0]
-    return (nwk + (beta - 1.0)) / (nwk.sum(axis=0) + vocabulary * (beta - 1.0))
+def _topic_totals(nwk: np.ndarray, models: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """N_k and V for each word's model (one model when ``models`` is None)."""
+    if models is None:
+        return np.broadcast_to(nwk.sum(axis=0), nwk.shape), np.full(len(nwk), len(nwk))
+    n_models = int(models.max()) + 1 if len(models) else 0
+    per_model = _flat_sums(models, nwk, n_models)
+    sizes = np.bincount(models, minlength=n_models)
+    return per_model[models], sizes[models]
+
+
+def _word_side(nwk: np.ndarray, beta: float, models: np.ndarray | None = None) -> np.ndarray:
+    nk, vocabulary = _topic_totals(nwk, models)
+    return (nwk + (beta - 1.0)) / (nk + vocabulary[:, None] * (beta - 1.0))
 
 
 STATE_SCHEMA = "kind byte, doc string, word_id int, n double, counts array<double>, word_ids array<int>"
@@ -275,12 +298,19 @@ def _word_counts(df: DataFrame, vocabulary: int, k: int, aggregate: bool) -> np.
 
 
 def fit_lda_broadcast(pairs: DataFrame, vocabulary_words: list[str], k: int, alpha: float,
-                      beta: float, max_iterations: int, seed: str) -> TopicModel:
+                      beta: float, max_iterations: int, seed: str,
+                      model_sep: str | None = None) -> TopicModel:
     """EM with the word side broadcast and the doc side kept in its partitions.
 
     ``vocabulary_words`` is the sorted vocabulary, already checked to fit the
-    broadcast budget; a word's id is its position in that list.
+    broadcast budget; a word's id is its position in that list.  With
+    ``model_sep``, docs and words are '<model><sep><name>' and every model is
+    an independent fit: topic totals and vocabulary sizes are per model.
     """
+    models = None
+    if model_sep is not None:
+        prefixes = [w.split(model_sep, 1)[0] for w in vocabulary_words]
+        models = pd.factorize(pd.Series(prefixes), sort=False)[0].astype("int64")
     spark = pairs.sparkSession
     sc = spark.sparkContext
     vocabulary = len(vocabulary_words)
@@ -288,7 +318,7 @@ def fit_lda_broadcast(pairs: DataFrame, vocabulary_words: list[str], k: int, alp
     words = spark.createDataFrame(list(enumerate(vocabulary_words)), "word_id int, word string")
 
     start = _start_contributions(pairs.join(F.broadcast(words), "word"), k, seed,
-                                 ["doc", "word_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+                                 ["doc", "word_id"], model_sep).persist(StorageLevel.MEMORY_AND_DISK)
     ndk = _sums(start, "doc", "d", k)
     doc_rows = ndk.select(
         F.lit(DOC).cast("byte").alias("kind"), "doc", F.lit(-1).alias("word_id"),
@@ -311,7 +341,7 @@ def fit_lda_broadcast(pairs: DataFrame, vocabulary_words: list[str], k: int, alp
     aggregate = n_parts * vocabulary * k * 8 > PARTIALS_MAX_BYTES
     out = None
     for it in range(max_iterations):
-        side = sc.broadcast(_word_side(nwk, beta))
+        side = sc.broadcast(_word_side(nwk, beta, models))
         step = state.mapInPandas(_em_step(side, alpha, k), STATE_SCHEMA).persist(
             StorageLevel.MEMORY_AND_DISK)
         nwk = _word_counts(step.filter(F.col("kind") == WORD), vocabulary, k, aggregate)
@@ -328,7 +358,7 @@ def fit_lda_broadcast(pairs: DataFrame, vocabulary_words: list[str], k: int, alp
 
     total = F.aggregate("counts", F.lit(0.0), lambda acc, x: acc + x)
     theta = docs.select("doc", F.transform("counts", lambda x: x / total).alias("probs"))
-    phi_values = nwk / nwk.sum(axis=0)
+    phi_values = nwk / _topic_totals(nwk, models)[0]
     phi = spark.createDataFrame(
         pd.DataFrame({"word": vocabulary_words, "probs": [row.tolist() for row in phi_values]}),
         "word string, probs array<double>",

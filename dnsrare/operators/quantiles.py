@@ -235,3 +235,24 @@ SELECT f.feature, CAST(l.position AS INTEGER) AS position,
        coalesce(min(c.value) FILTER (WHERE c.cum * l.den >= c.total * l.num), 'Infinity'::DOUBLE) AS cut
 FROM f CROSS JOIN l LEFT JOIN c ON c.feature = f.feature
 GROUP BY f.feature, l.position"""
+
+
+def equal_level_cuts(ps: PrefixSums, denominator: int) -> DataFrame:
+    """(group, position, cut) for the levels i / denominator, i = 1..denominator,
+    for any number of groups.
+
+    A distinct value answers exactly the levels i with
+    floor(cum_before * den / total) < i <= floor(cum * den / total), so each
+    row emits only the positions it answers (integer arithmetic, no per-level
+    aggregate).  Groups without values produce no rows.
+    """
+    spark = ps.table.sparkSession
+    totals = spark.createDataFrame(list(ps.totals.items()) or [], "group string, total long")
+    totals = broadcast_if_small(totals, len(ps.totals), 48)
+    den = F.lit(int(denominator)).cast("long")
+    hi = F.floor(F.col("cum") * den / F.col("total"))
+    lo = F.floor((F.col("cum") - F.col("weight")) * den / F.col("total"))
+    answered = ps.table.join(totals, "group").filter(hi > lo).select(
+        "group", "value", F.sequence((lo + 1).cast("int"), hi.cast("int")).alias("levels"))
+    return answered.select("group", F.explode("levels").alias("level"), "value").select(
+        "group", (F.col("level") - 1).alias("position"), F.col("value").alias("cut"))

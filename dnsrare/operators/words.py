@@ -49,14 +49,17 @@ def add_features(rows: DataFrame, popular: DataFrame | None, user_domain: str |
     })
 
 
-def feature_values(features: DataFrame, weight_col: str | None = "weight") -> DataFrame:
-    """Long table (feature, value, weight) of the values each cut set is fitted on."""
+def feature_values(features: DataFrame, weight_col: str | None = "weight",
+                   extra: tuple[str, ...] = ()) -> DataFrame:
+    """Long table (feature, value, weight) of the values each cut set is fitted on;
+    ``extra`` columns are carried along."""
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
     wide = features.select(
+        *extra,
         weight.cast("long").alias("weight"),
         *[F.col(c).cast("double").alias(f) for f, c in FEATURE_COLUMNS.items()],
     )
-    long = wide.unpivot("weight", list(FEATURE_COLUMNS), "feature", "value")
+    long = wide.unpivot(["weight", *extra], list(FEATURE_COLUMNS), "feature", "value")
     keep = (
         (F.col("feature").isin(*DECILE_FEATURES) & F.col("value").isNotNull())
         | (F.col("feature").isin(*QUINTILE_FEATURES) & (F.col("value") > 0))
