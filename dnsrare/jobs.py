@@ -22,7 +22,6 @@ from dnsrare.config import AnalysisConfig
 from dnsrare.functions.numbers import as_double
 from dnsrare.operators import profiles as P
 from dnsrare.operators.corpus import (
-    client_word_counts,
     corpus_encode,
     corpus_vectors,
     document_dictionary,
@@ -64,8 +63,8 @@ from dnsrare.schema import DECILES, QUINTILES
 from dnsrare.session import scratch_path
 from dnsrare.sinks.files import write_quarantine, write_single_report
 from dnsrare.sources.capture import capture_flatten
-from dnsrare.sources.dns_records import schema_report
-from dnsrare.tables import read_table
+from dnsrare.sources.dns_records import read_dns_parquet, schema_report
+from dnsrare.tables import read_table, table_path
 
 # Settings of the deployment the bundled jobs serve: the operator's own
 # domain label is 'norvane'; everything else is the analysis default.
@@ -443,6 +442,17 @@ def dns_schema_check_job(spark, data_dir):
     return schema_report(spark, tables)
 
 
+def scan_dns_parquet_job(spark, data_dir):
+    """DNS records read from Parquet after the schema check (fails listing every problem)."""
+    return read_dns_parquet(spark, table_path(data_dir, "dns_log"))
+
+
+def result_indexes_job(spark, data_dir):
+    """The capture indexes that published scores belong to, with their scored rows."""
+    scored = score_threshold(fitted_analysis(spark, data_dir).scored, CONFIG.threshold)
+    return scored.groupBy("index").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def capture_flatten_job(spark, data_dir):
     return capture_flatten(_t(spark, data_dir, "dns_capture"))
 
