@@ -256,3 +256,53 @@ def equal_level_cuts(ps: PrefixSums, denominator: int) -> DataFrame:
         "group", "value", F.sequence((lo + 1).cast("int"), hi.cast("int")).alias("levels"))
     return answered.select("group", F.explode("levels").alias("level"), "value").select(
         "group", (F.col("level") - 1).alias("position"), F.col("value").alias("cut"))
+
+_QUINTILE_LEVELS = ", ".join(f"({i}, {i + 1}, 5)" for i in range(5))
+
+# Quintile cuts of the positive domain features; {stats} is the per-row
+# feature table (subdomain_length, subdomain_entropy, num_periods, weight).
+WEIGHTED_QUINTILE_CUTS_SQL = """
+WITH v AS (
+  SELECT 'subdomain_length' AS feature, CAST(subdomain_length AS DOUBLE) AS value, weight FROM ({stats})
+  UNION ALL SELECT 'subdomain_entropy', subdomain_entropy, weight FROM ({stats})
+  UNION ALL SELECT 'num_periods', CAST(num_periods AS DOUBLE), weight FROM ({stats})),
+d AS (SELECT feature, value, sum(weight) AS w FROM v WHERE value > 0 GROUP BY ALL),
+c AS (SELECT *, sum(w) OVER (PARTITION BY feature ORDER BY value) AS cum,
+             sum(w) OVER (PARTITION BY feature) AS total FROM d),
+f AS (SELECT * FROM (VALUES ('subdomain_length'), ('subdomain_entropy'), ('num_periods')) AS f(feature)),
+l AS (SELECT * FROM (VALUES """ + _QUINTILE_LEVELS + """) AS t(position, num, den))
+SELECT f.feature, CAST(l.position AS INTEGER) AS position,
+       coalesce(min(c.value) FILTER (WHERE c.cum * l.den >= c.total * l.num), 'Infinity'::DOUBLE) AS cut
+FROM f CROSS JOIN l LEFT JOIN c ON c.feature = f.feature
+GROUP BY f.feature, l.position"""
+
+# Decile cuts of frame length and time over {rows} (frame_len, unix_tstamp, weight).
+WEIGHTED_DECILE_CUTS_SQL = """
+WITH v AS (
+  SELECT 'frame_len' AS feature, CAST(frame_len AS DOUBLE) AS value, weight FROM ({rows})
+  WHERE {number_frame_len}
+  UNION ALL
+  SELECT 'unix_tstamp', CAST(unix_tstamp AS DOUBLE), weight FROM ({rows}) WHERE {number_unix_tstamp}),
+d AS (SELECT feature, value, sum(weight) AS w FROM v GROUP BY ALL),
+c AS (SELECT *, sum(w) OVER (PARTITION BY feature ORDER BY value) AS cum,
+             sum(w) OVER (PARTITION BY feature) AS total FROM d),
+f AS (SELECT * FROM (VALUES ('frame_len'), ('unix_tstamp')) AS f(feature)),
+l AS (SELECT * FROM (VALUES """ + _DECILE_LEVELS + """) AS t(position, num, den))
+SELECT f.feature, CAST(l.position AS INTEGER) AS position,
+       coalesce(min(c.value) FILTER (WHERE c.cum * l.den >= c.total * l.num), 'Infinity'::DOUBLE) AS cut
+FROM f CROSS JOIN l LEFT JOIN c ON c.feature = f.feature
+GROUP BY f.feature, l.position"""
+
+WEIGHTED_PRICE_DECILES_SQL = """
+WITH d AS (SELECT l_extendedprice AS value, sum(CAST(round(l_quantity * 100) AS BIGINT)) AS w
+           FROM lineitem WHERE l_extendedprice IS NOT NULL AND l_quantity > 0 GROUP BY 1),
+c AS (SELECT *, sum(w) OVER (ORDER BY value) AS cum, sum(w) OVER () AS total FROM d),
+l AS (SELECT * FROM (VALUES """ + _DECILE_LEVELS + """) AS t(position, num, den))
+SELECT CAST(l.position AS INTEGER) AS position, CAST(l.num AS DOUBLE) / l.den AS t,
+       coalesce(min(c.value) FILTER (WHERE c.cum * l.den >= c.total * l.num), 'Infinity'::DOUBLE) AS cut
+FROM l LEFT JOIN c ON true GROUP BY l.position, l.num, l.den"""
+
+FEATURE_CUTS_SQL = (
+    "SELECT * FROM (" + WEIGHTED_DECILE_CUTS_SQL + ") UNION ALL SELECT * FROM ("
+    + WEIGHTED_QUINTILE_CUTS_SQL.replace("{stats}", "{training_stats}") + ")"
+)

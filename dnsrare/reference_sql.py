@@ -8,16 +8,43 @@ records with their domain parts.
 
 from __future__ import annotations
 
-from dnsrare.functions.domains import DOMAIN_PARTS_SQL
+from dnsrare.functions.domains import DOMAIN_PARTS_SQL, ENTROPY_SQL
+from dnsrare.operators.feedback import FEEDBACK_BENIGN_SQL
 from dnsrare.operators.quality import CLEAN_RECORDS_SQL, NUMBER_SQL
 
+# Clean records (weight 1) followed by weighted benign feedback.
+TRAINING_ROWS_SQL = (
+    "SELECT frame_time, unix_tstamp, frame_len, ip_dst, dns_qry_name, dns_qry_class, dns_qry_type, "
+    "dns_qry_rcode, CAST(1 AS BIGINT) AS weight FROM (" + CLEAN_RECORDS_SQL + ") UNION ALL "
+    "SELECT frame_time, unix_tstamp, frame_len, ip_dst, dns_qry_name, dns_qry_class, dns_qry_type, "
+    "dns_qry_rcode, weight FROM (" + FEEDBACK_BENIGN_SQL + ")"
+)
+
+
+def _stats(rows: str) -> str:
+    """Domain features of ``rows`` (a query with dns_qry_name and weight)."""
+    parts = DOMAIN_PARTS_SQL.format(name="dns_qry_name", source="(" + rows + ")")
+    return (
+        "SELECT *, CAST(CASE WHEN subdomain = 'None' THEN 0 ELSE length(subdomain) END AS INTEGER) "
+        "AS subdomain_length, " + ENTROPY_SQL.format(text="subdomain") + " AS subdomain_entropy FROM ("
+        + parts + ")"
+    )
+
 
 def render(template: str) -> str:
-    """The template with {clean}, {number_frame_len}, {number_unix_tstamp} and {parts} filled."""
+    """The template with its shared blocks filled: {clean}, {number_frame_len},
+    {number_unix_tstamp}, {parts}, {rows} (training rows), {stats} (clean
+    records' domain features), {training_stats} (training rows' features)
+    and {benign} (weighted benign feedback)."""
     parts = DOMAIN_PARTS_SQL.format(name="dns_qry_name", source="(" + CLEAN_RECORDS_SQL + ")")
+    clean_weighted = "SELECT *, CAST(1 AS BIGINT) AS weight FROM (" + CLEAN_RECORDS_SQL + ")"
     return template.format(
         clean=CLEAN_RECORDS_SQL,
         number_frame_len=NUMBER_SQL.format(c="frame_len"),
         number_unix_tstamp=NUMBER_SQL.format(c="unix_tstamp"),
         parts=parts,
+        rows=TRAINING_ROWS_SQL,
+        stats=_stats(clean_weighted),
+        training_stats=_stats(TRAINING_ROWS_SQL),
+        benign=FEEDBACK_BENIGN_SQL,
     )
