@@ -101,3 +101,52 @@ def word_column():
 def add_words(features: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     """Bins and the word; 'word_error' when the time or length is not a number."""
     return add_bins(features, cuts).withColumn("word", word_column())
+
+
+def _bin_sql(value: str, feature: str) -> str:
+    cuts = f"(SELECT cuts FROM cut_lists WHERE feature = '{feature}')"
+    below = f"len(list_filter({cuts}, lambda c: c < {value}))"
+    return f"CAST(CASE WHEN {value} IS NULL THEN NULL WHEN {below} = len({cuts}) THEN -1 ELSE {below} END AS INTEGER)"
+
+
+# Reference SQL (DuckDB): training rows with bins and words, from the reference cuts.
+WORDED_TRAINING_SQL = """
+WITH cut_lists AS (SELECT feature, list(cut ORDER BY position) AS cuts FROM ({feature_cuts}) GROUP BY feature),
+s AS (SELECT *, CASE WHEN {number_frame_len} THEN CAST(frame_len AS DOUBLE) END AS fl,
+             CASE WHEN {number_unix_tstamp} THEN CAST(unix_tstamp AS DOUBLE) END AS ts,
+             CAST(CASE WHEN domain = 'norvane' THEN 2
+                       WHEN domain IN (SELECT DISTINCT split_part(host, '.', 1) FROM top_domains
+                                       WHERE host IS NOT NULL) THEN 1 ELSE 0 END AS INTEGER) AS top_domain
+      FROM ({labelled_stats})),
+b AS (SELECT *, """ + ", ".join([
+    _bin_sql("fl", "frame_len") + " AS frame_len_bin",
+    _bin_sql("ts", "unix_tstamp") + " AS time_bin",
+    _bin_sql("CAST(subdomain_length AS DOUBLE)", "subdomain_length") + " AS length_bin",
+    _bin_sql("subdomain_entropy", "subdomain_entropy") + " AS entropy_bin",
+    _bin_sql("CAST(num_periods AS DOUBLE)", "num_periods") + " AS periods_bin",
+]) + """ FROM s)
+SELECT *, CASE WHEN fl IS NULL OR ts IS NULL THEN 'word_error'
+               ELSE concat_ws('_', top_domain, frame_len_bin, time_bin, length_bin, entropy_bin, periods_bin,
+                              dns_qry_type, dns_qry_rcode) END AS word
+FROM b"""
+
+FEATURE_BINS_SQL = ("SELECT id, frame_len_bin, time_bin, length_bin, entropy_bin, periods_bin FROM ("
+                    + WORDED_TRAINING_SQL + ") WHERE origin = 'record'")
+DNS_WORDS_SQL = "SELECT id, ip_dst, word FROM (" + WORDED_TRAINING_SQL + ") WHERE origin = 'record'"
+CLIENT_WORD_COUNTS_SQL = (
+    "SELECT ip_dst, word, CAST(sum(weight) AS BIGINT) AS n FROM (" + WORDED_TRAINING_SQL + ") "
+    "WHERE word <> 'word_error' AND ip_dst IS NOT NULL GROUP BY ip_dst, word"
+)
+WORD_DICTIONARY_SQL = (
+    "SELECT word, CAST(row_number() OVER (ORDER BY word) - 1 AS INTEGER) AS word_id FROM "
+    "(SELECT DISTINCT word FROM (" + CLIENT_WORD_COUNTS_SQL + "))"
+)
+RARE_CLIENT_WORDS_SQL = (
+    "SELECT word, min(ip_dst) AS ip_dst, min(n) AS n FROM (" + CLIENT_WORD_COUNTS_SQL + ") "
+    "GROUP BY word HAVING count(*) = 1"
+)
+WORD_FREQUENCIES_SQL = (
+    "WITH r AS (SELECT * FROM (" + WORDED_TRAINING_SQL + ") WHERE origin = 'record' AND word <> 'word_error') "
+    "SELECT word, count(*) AS rows, count(DISTINCT ip_dst) AS clients, "
+    "CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM r) AS share FROM r GROUP BY word"
+)
