@@ -56,7 +56,7 @@ from dnsrare.operators.words import (
     add_features,
     feature_values,
 )
-from dnsrare.plans.analysis import AnalysisResult, suspicious_connects
+from dnsrare.plans.analysis import AnalysisResult, publish, suspicious_connects
 from dnsrare.plans.capture_run import capture_suspicious_connects as run_capture
 from dnsrare.plans.model import DnsModel, train_dns_model
 from dnsrare.schema import DECILES, QUINTILES
@@ -309,9 +309,8 @@ def topic_mix_precision_job(spark, data_dir):
 
 def dns_suspicious_connects_job(spark, data_dir):
     """Whole analysis: published scores least likely first, with quarantines written."""
-    out = scratch_path(spark, "dns_suspicious_connects")
-    result = suspicious_connects(_t(spark, data_dir, "dns_log"), _t(spark, data_dir, "analyst_feedback"),
-                                 _t(spark, data_dir, "top_domains"), CONFIG, out_dir=out)
+    result = fitted_analysis(spark, data_dir)
+    publish(result, _t(spark, data_dir, "dns_log"), scratch_path(spark, "dns_suspicious_connects"), CONFIG)
     return result.ranked
 
 

@@ -77,12 +77,21 @@ def suspicious_connects(records: DataFrame, feedback: DataFrame | None, top_doma
         ranked = ranked.limit(config.max_results)
     result = AnalysisResult(ranked=ranked, scored=scored, run=run)
     if out_dir is not None:
-        if config.max_results > 0:
-            write_single_report(ranked, os.path.join(out_dir, "scores"), config.delimiter)
-        else:
-            write_scores_csv(ranked, os.path.join(out_dir, "scores"), config.delimiter)
-        result.invalid_count = write_quarantine(invalid_records(records),
-                                                os.path.join(out_dir, "invalid_records"))
-        result.corrupt_count = write_quarantine(corrupt_records(clean),
-                                                os.path.join(out_dir, "corrupt_records"))
+        publish(result, records, out_dir, config)
+    return result
+
+
+def publish(result: AnalysisResult, records: DataFrame, out_dir: str,
+            config: AnalysisConfig = AnalysisConfig()) -> AnalysisResult:
+    """Write ``scores/`` (headerless CSV, least likely first, overwritten),
+    ``invalid_records/`` and ``corrupt_records/`` (JSON, only when there are
+    such rows) under ``out_dir``, and record the quarantine counts."""
+    if config.max_results > 0:
+        write_single_report(result.ranked, os.path.join(out_dir, "scores"), config.delimiter)
+    else:
+        write_scores_csv(result.ranked, os.path.join(out_dir, "scores"), config.delimiter)
+    result.invalid_count = write_quarantine(invalid_records(records),
+                                            os.path.join(out_dir, "invalid_records"))
+    result.corrupt_count = write_quarantine(corrupt_records(clean_records(records)),
+                                            os.path.join(out_dir, "corrupt_records"))
     return result
