@@ -22,7 +22,6 @@ integer weights, so 0.3 really means 3/10 and no rounding can move a cut.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
