@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsrare.llm.text import SPACES, count_characters, let, words
+from dnsrare.llm.text import SPACES, let, words
 from dnsrare.session import materialize
 from dnsrare.tables import read_table
 
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = "[#*$%&|<>]"
+CAPITALS = "[A-Z]+"
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -26,15 +26,23 @@ MOST_REPEATED_PERCENT = 30
 MOST_REJECTED = 0.05
 # ... in all strata at once, except with this probability.
 ERROR_PROBABILITY = 0.05
+# Losing a share of the good documents weighs this much more than catching as large a share of the bad.
+LOSS_WEIGHT = 10
 # Junk levels that are tried as cutoffs.
 CUTOFFS = tuple(round(0.05 * i, 2) for i in range(2, 21))
 
 
 def repeated_words(tokens: Column, size: int = WINDOW_WORDS) -> Column:
-    """Words covered by windows of ``size`` words that occur twice or more in the text."""
+    """Words covered by windows of ``size`` words, a power of two, that occur twice or more."""
+    def joined(hashes, by):
+        return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + by))))
+
     def hashes(w):
-        starts = F.sequence(F.lit(1), F.size(w) - size + 1)
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, size)))
+        # Each step joins neighbouring hashes, doubling the words they stand for.
+        found, reach = F.transform(w, lambda word: F.xxhash64(word)), 1
+        while reach < size:
+            found, reach = joined(found, reach), reach * 2
+        return F.slice(found, F.lit(1), F.size(w) - size + 1)
 
     def covered(windows):
         # Sorted by hash, equal windows are neighbours.
@@ -55,15 +63,17 @@ def text_counts(text: Column) -> Column:
     """Struct of all counts of one text; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    as_long = lambda c, name: c.cast("long").alias(name)
-    return let(words(text), lambda w: F.struct(
-        as_long(F.size(w), "n_words"),
-        as_long(F.length(F.translate(text, SPACES, "")), "word_chars"),
-        count_characters(text, SYMBOLS).alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        as_long(repeated_words(w), "n_repeat_words"),
-        as_long(F.size(lines), "n_lines"),
-        count_characters(text, CAPITALS).alias("n_capitals")))
+    matched = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    return let(words(text), lambda w: let(lines, lambda x: F.struct(*[
+        count.cast("long").alias(name) for name, count in {
+            "n_words": F.size(w),
+            "word_chars": F.length(F.array_join(w, "")),
+            "n_symbols": matched(SYMBOLS),
+            "n_dup_lines": F.size(x) - F.size(F.array_distinct(x)),
+            "n_repeat_words": repeated_words(w),
+            "n_lines": F.size(x),
+            "n_capitals": matched(CAPITALS),
+        }.items()])))
 
 
 def base_failed(counts: Column) -> Column:
@@ -115,7 +125,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = M
     n_tests = tests.agg(F.count("*").alias("n_tests"))
     possible = F.col("lost") < F.lit(most_rejected) * F.col("n_good")
     tail = F.when(possible, binomial_tail(F.col("lost"), F.col("n_good"), most_rejected))
-    gain = F.coalesce(F.try_divide("caught", "n_bad"), F.lit(0.0)) - F.try_divide("lost", "n_good")
+    gain = F.coalesce(F.try_divide("caught", "n_bad"), F.lit(0.0)) - LOSS_WEIGHT * F.try_divide("lost", "n_good")
     return (
         tests.join(F.broadcast(n_tests))
         .filter(tail <= F.lit(error_probability) / F.col("n_tests"))

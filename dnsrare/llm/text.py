@@ -25,7 +25,3 @@ def words(text: Column) -> Column:
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE_RUN))
 
-
-def count_characters(text: Column, characters: str) -> Column:
-    """How many characters of ``text`` are among ``characters``."""
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
