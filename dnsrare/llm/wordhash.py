@@ -24,6 +24,8 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_MARKS = np.zeros(256, bool)
+_MARKS[list(b"!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~")] = True
 _BASE = 0x9E3779B97F4A7C13  # 3 modulo 8: few low bits are lost between positions
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -82,8 +84,12 @@ class Words:
         return at, _range_hashes(self.hashes, at, at + size)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of string values; a null has none.  ``lower`` folds A-Z only."""
+def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
+    """Words of string values; a null has none.
+
+    ``lower`` folds A-Z only; ``bare`` leaves out up to four punctuation marks
+    at a word's end and one at its start, unless nothing else is left.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     if offsets[-1] == offsets[0]:
@@ -100,7 +106,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     ends[:-1] &= ~inside[1:] | cut[1:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, start, end, np.searchsorted(start, offsets), _range_hashes(_BYTE_VALUES[data], start, end))
+    first = np.searchsorted(start, offsets)
+    if bare:
+        for _ in range(4):
+            end = end - (_MARKS[data[end - 1]] & (end - start > 1))
+        start = start + (_MARKS[data[start]] & (end - start > 1))
+    return Words(data, start, end, first, _range_hashes(_BYTE_VALUES[data], start, end))
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
