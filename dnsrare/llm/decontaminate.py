@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsrare.llm.wordhash import Words, split_words, text_slices
+from dnsrare.operators.joins import broadcast_if_small
+from dnsrare.session import materialize
 from dnsrare.tables import read_table
 
 SEED_WORDS = 3
@@ -185,3 +187,9 @@ def _search(docs: DataFrame, items: Items, schema: str) -> DataFrame:
 def contamination_job(spark, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and passages."""
     return find_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item; those without an id can't be told apart and stay."""
+    found = materialize(find_contaminated(docs, benchmark).select("doc_id").filter("doc_id IS NOT NULL").distinct())
+    return docs.join(broadcast_if_small(found, found.count(), 16), "doc_id", "left_anti").select(*docs.columns)
