@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 # Words whose ids a Python worker remembers.
 _REMEMBERED = 400_000
+_LONE_MARKS = (".", ",")
+# Byte-level vocabularies write the bytes of control characters, spaces and some others as letters from U+0100 on.
+_WRITTEN_AS_IS = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _WRITTEN_AS_IS)}
 _FILE_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary"
 
 
@@ -43,16 +48,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(data)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.marks = {mark: np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in _LONE_MARKS}
 
     def _encode(self, words: list[str]) -> None:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        # Many words per call: a word's ids are told apart by where they stand in the line.
-        for at in range(0, len(words), 64):
-            line = words[at:at + 64]
-            for word, found in zip(line, self.tokenizer.encode_batch_fast(line, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        """Remember the ids of new words.
+
+        A word of small Latin letters alone is one piece for the tokenizer's
+        model, which takes it directly; a mark after a letter is a piece of its
+        own.  All other words go through the whole tokenizer.
+        """
+        known, others = self.known, []
+        for word in words:
+            stem, mark = (word[:-1], word[-1]) if word[-1:] in _LONE_MARKS and word[-2:-1].isalpha() else (word, "")
+            if stem not in known:
+                if stem.isalpha() and max(stem) < "\u0180" and stem == stem.lower() and is_normalized("NFC", stem):
+                    letters = stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    known[stem] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+                else:
+                    others.append(word)
+                    continue
+            if mark:
+                known[word] = known[stem] + self.marks[mark]
+        for at in range(0, len(others), 1000):
+            some = others[at:at + 1000]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = np.array(found.ids, "<u4").tobytes()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, end to end and with the end id after every text, and the number of ids of each text."""
