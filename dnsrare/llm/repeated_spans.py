@@ -100,7 +100,7 @@ class _Parsed:
         distinct, times = np.unique(phrase, return_counts=True)
         again = np.concatenate((known, distinct[times > 1]))
         open_ = np.flatnonzero(np.isin(lowest, again) & ~repeated) if len(again) else np.zeros(0, np.int64)
-        hashes, begin = np.unique(window_hashes(open_), return_index=True) if len(open_) else (np.zeros(0, np.uint64), open_)
+        hashes, begin = np.unique(window_hashes[open_], return_index=True) if len(open_) else (np.zeros(0, np.uint64), open_)
         inside = np.ones(len(open_), bool)
         inside[begin] = False
         repeated[open_[inside]] = True
@@ -112,6 +112,7 @@ def _parse(piece: pa.RecordBatch) -> Iterator[tuple[int, _Parsed]]:
     """The documents of a slice in which anything may repeat."""
     words = split_words(piece.column("text"))
     at, phrase, windows, lowest = index_phrases(words)
+    hashes = words.windows(WINDOW)[1]
     edges = [np.searchsorted(x, words.first) for x in (at, windows)]
     seeds = piece.column("seeds")
     ends, flat = seeds.offsets.to_numpy(), seeds.values
@@ -123,15 +124,8 @@ def _parse(piece: pa.RecordBatch) -> Iterator[tuple[int, _Parsed]]:
         if doc_id is None or a == b or (ends[i] == ends[i + 1] and len(np.unique(own)) == len(own)):
             continue
         begin, some = words.first[i], slice(edges[1][i], edges[1][i + 1])
-        hashes = words.hashes[begin:words.first[i + 1]]
-        start = windows[some] - begin
-
-        def window_hashes(which, hashes=hashes, start=start):
-            alone = Words(words.data, start, start, np.array([0, len(hashes)]), hashes)
-            return alone.windows(WINDOW)[1][which]
-
         found = slice(ends[i], ends[i + 1])
-        yield i, _Parsed(doc_id, len(hashes), at[a:b] - begin, own, start, lowest[some], window_hashes,
+        yield i, _Parsed(doc_id, words.first[i + 1] - begin, at[a:b] - begin, own, windows[some] - begin, lowest[some], hashes[some],
                          (phrases[found].view(np.uint64), sources[found], places[found]))
 
 
@@ -139,10 +133,13 @@ def _open_windows(batches) -> Iterator[pa.RecordBatch]:
     """Hash and first place of the windows that must be compared with other documents."""
     for batch in batches:
         for piece in text_slices(batch):
-            for i, parsed in _parse(piece):
+            doc_ids = piece.column("doc_id")
+            found = [(doc_ids[i].as_py(), parsed) for i, parsed in _parse(piece) if len(parsed.hashes)]
+            if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(parsed.hashes.view(np.int64)), pa.array([piece.column("doc_id")[i].as_py()] * len(parsed.hashes), pa.int64()),
-                     pa.array(parsed.starts.astype(np.int32))], ["hash", "doc_id", "start"])
+                    [pa.array(np.concatenate([p.hashes for _, p in found]).view(np.int64)),
+                     pa.array(np.repeat([doc_id for doc_id, _ in found], [len(p.hashes) for _, p in found])),
+                     pa.array(np.concatenate([p.starts for _, p in found]).astype(np.int32))], ["hash", "doc_id", "start"])
 
 
 def _kept_texts(batches) -> Iterator[pa.RecordBatch]:
