@@ -111,6 +111,8 @@ def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
     """Best alignment of every text with every item it shares a seed with, if it is good enough."""
     at, grams = words.windows(SEED_WORDS)
     hit, seed = items.matches(grams)
+    if not len(hit):
+        return {name: np.zeros(0, np.int64) for name in ("text", "item", "share", "first_word", "n_words")}
     text, item = words.text_of()[at[hit]], items.item[seed]
     length = items.words.counts()[item]
     begins = at[hit] - items.place[seed]       # where the whole item would begin
