@@ -10,7 +10,8 @@ the distance meets under some key.  All links are confirmed on the full sets.
 Equal sets are merged first.  Then every document is compared with the
 earliest one it shares most keys with, which joins large groups of copies with
 one comparison per document; after that only pairs from different groups are
-compared.  No pair within the distance is left out.
+compared, block by block where many share a key.  No pair within the distance
+is left out.
 """
 
 from __future__ import annotations
@@ -100,51 +101,64 @@ def _keyed(batches) -> Iterator[pa.RecordBatch]:
             [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), VALUES))], ["key", "id"])
 
 
-def _near_pairs(batches) -> Iterator[pa.RecordBatch]:
-    """Pairs from different groups within the signature distance; rows arrive sorted by key and blocks.
+def _links_between(key, low, high, ids, component, block, signature, texts) -> Iterator[tuple[int, np.ndarray]]:
+    """Linked documents of different groups among those with one key.
 
-    A pair is reported under the first of the keys it shares only.
+    A pair is compared under the first of the keys it shares only.
     """
-    columns = ("key", "low", "high", "id", "component", "block")
-
-    def pairs(rows):
-        key, low, high, ids, component, block, signature = rows
-        slot = int(key[0]) >> 48
-        for i in range(len(ids) - 1):
-            same = signature[i + 1:] == signature[i]
-            near = (same.sum(1) >= VALUES - DISTANCE) & (component[i + 1:] != component[i])
-            if low[0] != high[0]:
-                near &= block[i + 1:] != block[i]
-            near = np.flatnonzero(near)
+    slot, near_to = int(key[0]) >> 48, {}
+    for i in range(len(ids) - 1):
+        same = signature[i + 1:] == signature[i]
+        near = (same.sum(1) >= VALUES - DISTANCE) & (component[i + 1:] != component[i])
+        if low[0] != high[0]:
+            near &= block[i + 1:] != block[i]
+        near = np.flatnonzero(near)
+        if len(near):
+            chunks = same[near].reshape(-1, CHUNKS, _CHUNK)
+            first = (chunks.sum(2) >= _CHUNK - 1).argmax(1)
+            gap = chunks[np.arange(len(near)), first].argmin(1)
+            near = near[first * _CHUNK + gap == slot]
             if len(near):
-                chunks = same[near].reshape(-1, CHUNKS, _CHUNK)
-                first = (chunks.sum(2) >= _CHUNK - 1).argmax(1)
-                gap = chunks[np.arange(len(near)), first].argmin(1)
-                near = near[first * _CHUNK + gap == slot]
-                if len(near):
-                    yield np.full(len(near), ids[i]), ids[i + 1:][near]
-
-    def whole_groups():
-        """Rows of one key and pair of blocks at a time, also where they run over several batches."""
-        waiting = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = [batch.column(c).to_numpy() for c in columns]
+                near_to[i] = near + i + 1
+    if not near_to:
+        return
+    wanted = np.unique(np.concatenate([np.array(list(near_to)), *near_to.values()]))
+    hashes, edge = shingle_sets(split_words(pa.array(texts[wanted], pa.string()), lower=True))
+    sets = dict(zip(wanted.tolist(), np.split(hashes, edge[1:-1])))
+    for i, near in near_to.items():
+        own, sizes = sets[i], np.array([len(sets[j]) for j in near])
+        others = np.concatenate([sets[j] for j in near])
+        found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+        linked = 100 * common >= SIMILAR_PERCENT * (len(own) + sizes - common)
+        if linked.any():
+            yield ids[i], ids[near[linked]]
+
+
+def _links(batches) -> Iterator[pa.RecordBatch]:
+    """Links between different groups; rows arrive sorted by key and blocks."""
+    waiting = None
+
+    def report(rows):
+        found = list(_links_between(*rows))
+        if found:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat([a for a, _ in found], [len(b) for _, b in found])),
+                 pa.array(np.concatenate([b for _, b in found]))], ["a", "b"])
+
+    for whole in batches:
+        for batch in text_slices(whole):
+            rows = [batch.column(c).to_numpy() for c in ("key", "low", "high", "id", "component", "block")]
             rows.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES))
+            rows.append(batch.column("text").to_numpy(zero_copy_only=False))
+            # The last key's documents may go on in the next batch.
             rows = rows if waiting is None else [np.concatenate(x) for x in zip(waiting, rows)]
-            new = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0) | (np.diff(rows[2]) != 0)) + 1
-            edges = [0, *new.tolist()]
+            edges = [0, *(np.flatnonzero(np.diff(rows[0]) | np.diff(rows[1]) | np.diff(rows[2])) + 1).tolist()]
             for a, b in zip(edges, edges[1:]):
-                yield [x[a:b] for x in rows]
+                yield from report([x[a:b] for x in rows])
             waiting = [x[edges[-1]:] for x in rows]
-        if waiting is not None:
-            yield waiting
-
-    for rows in whole_groups():
-        found = list(pairs(rows))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], ["a", "b"])
+    if waiting is not None:
+        yield from report(waiting)
 
 
 def _confirmed(batches) -> Iterator[pa.RecordBatch]:
@@ -160,13 +174,17 @@ def _confirmed(batches) -> Iterator[pa.RecordBatch]:
             yield piece.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the documents in ``ids``."""
+    ids = materialize(ids.distinct())
+    return docs.select(F.col("doc_id").alias("id"), "text").join(broadcast_if_small(ids, ids.count(), 16), "id", "left_semi")
+
+
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of document ids that are similar on their full sets."""
     pairs = materialize(pairs)
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted, wanted.count(), 16), "doc_id", "left_semi")
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    one, two = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return materialize(pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"))
 
 
@@ -203,16 +221,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     meeting = placed.groupBy("key").agg(
         F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n")).filter("first <> last")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    meet = materialize(placed.join(meeting.select("key", blocks.alias("blocks")), "key"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = (
-        placed.join(meeting.select("key", blocks.alias("blocks")), "key")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        meet.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .select("key", "id", "component", "block", other.alias("other"))
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", "block")
-        .join(classes.select("id", "signature"), "id"))
-    pairs = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(_near_pairs, "a long, b long")
-    links = links.unionByName(confirm(pairs, docs))
-    groups = connected_components(links)
+        .join(classes.select("id", "signature").join(_texts(docs, meet.select("id")), "id"), "id"))
+    more = rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").select(
+        "key", "low", "high", "id", "component", "block", "signature", "text").mapInArrow(_links, "a long, b long")
+    groups = connected_components(links.unionByName(more))
 
     named = classes.select(*digest, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         *digest, F.coalesce("component", "id").alias("component"))
