@@ -22,7 +22,7 @@ import zlib
 import numpy as np
 
 MAGIC = b"IDRC1\0\0\0"
-_HEADER = "<8sQIIII"  # magic, ids, lanes, distinct ids, words of code, checksum
+_HEADER = "<8sQIIIII"  # magic, ids, lanes, distinct ids, words of code, checksums of the ids and of the body
 MOST_LANES = 4096
 _LEAST_STEPS = 128
 _HEADER_SIZE = struct.calcsize(_HEADER)
@@ -162,17 +162,19 @@ def encode_block(ids: np.ndarray) -> bytes:
     owner = np.concatenate(owners).astype(np.uint16)
     words = np.concatenate(code)[np.argsort(owner, kind="stable")].astype("<u2")
     lengths = np.bincount(owner, minlength=lanes).astype("<u4")
-    head = struct.pack(_HEADER, MAGIC, len(ids), lanes, len(names), len(words), zlib.crc32(ids.tobytes()))
-    return b"".join((head, names.astype("<u4").tobytes(), lengths.tobytes(), words.tobytes()))
+    body = b"".join((names.astype("<u4").tobytes(), lengths.tobytes(), words.tobytes()))
+    return struct.pack(_HEADER, MAGIC, len(ids), lanes, len(names), len(words), zlib.crc32(ids.tobytes()), zlib.crc32(body)) + body
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block; raises ``BlockError`` if it is damaged."""
     if len(block) < _HEADER_SIZE or block[:8] != MAGIC:
         raise BlockError("not a block of token ids")
-    _, n, lanes, n_names, n_words, checksum = struct.unpack_from(_HEADER, block)
+    _, n, lanes, n_names, n_words, checksum, body = struct.unpack_from(_HEADER, block)
     if len(block) != _HEADER_SIZE + 4 * (n_names + lanes) + 2 * n_words:
         raise BlockError("the block is cut short")
+    if zlib.crc32(memoryview(block)[_HEADER_SIZE:]) != body:
+        raise BlockError("the block is damaged")
     names = np.frombuffer(block, "<u4", n_names, _HEADER_SIZE)
     lengths = np.frombuffer(block, "<u4", lanes, _HEADER_SIZE + 4 * n_names).astype(np.int64)
     words = np.append(np.frombuffer(block, "<u2", n_words, _HEADER_SIZE + 4 * (n_names + lanes)).astype(np.int64), 0)
@@ -212,5 +214,5 @@ def decode_block(block: bytes) -> np.ndarray:
         model.learn(row)
     ids = names[np.ascontiguousarray(grid.T).reshape(-1)[:n]] if n else np.zeros(0, "<u4")
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
-        raise BlockError("the block's checksum does not match")
+        raise BlockError("the ids do not match their checksum")
     return ids
