@@ -139,10 +139,15 @@ def measure(docs: DataFrame) -> DataFrame:
         .select("*", base_failed(F.col("counts")).alias("failed"), junk_level(F.col("counts")).alias("junk")))
 
 
+def _below(junk: Column, cutoff: Column) -> Column:
+    """Whether a junk level is below the cutoff; true where there is none."""
+    return F.coalesce(F.floor(F.least(junk, F.lit(2.0)) * 1000) < F.round(cutoff * 1000), F.lit(True))
+
+
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``kept``: not failed, and below the stratum's cutoff where there is one."""
-    below = F.coalesce(F.floor(F.least(F.col("junk"), F.lit(2.0)) * 1000) < F.round(F.col("cutoff") * 1000), F.lit(True))
-    return measured.join(F.broadcast(cutoffs), "stratum", "left").withColumn("kept", ~F.col("failed") & below)
+    return measured.join(F.broadcast(cutoffs), "stratum", "left").withColumn(
+        "kept", ~F.col("failed") & _below(F.col("junk"), F.col("cutoff")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -152,11 +157,10 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stays empty.
     """
     cutoffs = materialize(fit_cutoffs(measure(docs), labels))
-    row = docs.select(F.struct("*").alias("row"))
-    measured = row.select(
-        "row", F.coalesce("row.lang", F.lit("")).alias("stratum"), text_counts(F.col("row.text")).alias("counts")
-    ).select("row", "stratum", base_failed(F.col("counts")).alias("failed"), junk_level(F.col("counts")).alias("junk"))
-    return judge(measured, cutoffs).filter("kept").select("row.*")
+    row = docs.select(F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("stratum"))
+    # One expression, so that every text is counted once.
+    kept = let(text_counts(F.col("row.text")), lambda c: ~base_failed(c) & _below(junk_level(c), F.col("cutoff")))
+    return row.join(F.broadcast(cutoffs), "stratum", "left").filter(kept).select("row.*")
 
 
 def quality_rules_job(spark, data_dir: str) -> DataFrame:
