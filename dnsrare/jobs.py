@@ -58,7 +58,7 @@ from dnsrare.operators.words import (
 )
 from dnsrare.plans.analysis import AnalysisResult, publish, suspicious_connects
 from dnsrare.plans.capture_run import capture_suspicious_connects as run_capture
-from dnsrare.plans.model import DnsModel, train_dns_model
+from dnsrare.plans.model import DnsModel, WordedCorpus, train_dns_model, word_corpus
 from dnsrare.schema import DECILES, QUINTILES
 from dnsrare.session import scratch_path
 from dnsrare.sinks.files import write_quarantine, write_single_report
@@ -107,6 +107,14 @@ def fitted_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig =
     return _FITS[key]
 
 
+def fitted_words(spark: SparkSession, data_dir: str, config: AnalysisConfig = CONFIG) -> WordedCorpus:
+    """The cuts, words and counts over ``data_dir``, without a topic model; once per session and settings."""
+    key = ("words", spark.sparkContext.applicationId, os.path.realpath(data_dir), config)
+    if key not in _FITS:
+        _FITS[key] = word_corpus(_clean(spark, data_dir), _benign(spark, data_dir, config), _popular(spark, data_dir), config)
+    return _FITS[key]
+
+
 # --- quality -----------------------------------------------------------------
 
 def clean_records_job(spark, data_dir):
@@ -202,7 +210,7 @@ def quintile_cuts_job(spark, data_dir):
 
 def feature_cuts_job(spark, data_dir):
     """The model's 35 cuts, fitted on clean records plus weighted benign feedback."""
-    return fitted_analysis(spark, data_dir).model.cuts_table(spark)
+    return cuts_frame(spark, fitted_words(spark, data_dir).cuts)
 
 
 def approx_feature_cuts_job(spark, data_dir):
@@ -231,7 +239,7 @@ def weighted_price_deciles_job(spark, data_dir):
 # --- words and corpus --------------------------------------------------------
 
 def _records_worded(spark, data_dir) -> DataFrame:
-    return fitted_analysis(spark, data_dir).run.worded.filter(F.col("origin") == "record")
+    return fitted_words(spark, data_dir).worded.filter(F.col("origin") == "record")
 
 
 def feature_bins_job(spark, data_dir):
@@ -245,24 +253,24 @@ def dns_words_job(spark, data_dir):
 
 
 def client_word_counts_job(spark, data_dir):
-    return fitted_analysis(spark, data_dir).run.counts
+    return fitted_words(spark, data_dir).counts
 
 
 def word_dictionary_job(spark, data_dir):
-    return word_dictionary(fitted_analysis(spark, data_dir).run.counts)
+    return word_dictionary(fitted_words(spark, data_dir).counts)
 
 
 def document_dictionary_job(spark, data_dir):
-    return document_dictionary(fitted_analysis(spark, data_dir).run.counts)
+    return document_dictionary(fitted_words(spark, data_dir).counts)
 
 
 def corpus_encode_job(spark, data_dir):
-    counts = fitted_analysis(spark, data_dir).run.counts
+    counts = fitted_words(spark, data_dir).counts
     return corpus_encode(counts, document_dictionary(counts), word_dictionary(counts))
 
 
 def corpus_vectors_job(spark, data_dir):
-    counts = fitted_analysis(spark, data_dir).run.counts
+    counts = fitted_words(spark, data_dir).counts
     return corpus_vectors(counts, word_dictionary(counts))
 
 
@@ -350,16 +358,16 @@ def score_later_records_job(spark, data_dir):
 
 def feedback_effect_job(spark, data_dir):
     """Scores of the records benign feedback vouches for, fitted with and without it."""
-    with_fb = fitted_analysis(spark, data_dir).scored.select("id", F.col("dns_score").alias("score_with"))
+    key = ["index", "id"]
+    with_fb = fitted_analysis(spark, data_dir).scored.select(*key, F.col("dns_score").alias("score_with"))
     without = fitted_analysis(spark, data_dir, with_feedback=False).scored.select(
-        "id", F.col("dns_score").alias("score_without"))
+        *key, F.col("dns_score").alias("score_without"))
     benign = _benign(spark, data_dir).select("ip_dst", "dns_qry_name", "dns_qry_type", "dns_qry_rcode").distinct()
     vouched = _clean(spark, data_dir).join(
-        benign, ["ip_dst", "dns_qry_name", "dns_qry_type", "dns_qry_rcode"], "left_semi").select("id")
-    # Scores are equal for equal (client, word), so repeats of an id agree.
-    w = with_fb.dropDuplicates(["id"])
-    wo = without.dropDuplicates(["id"])
-    return vouched.join(wo, "id").join(w, "id").select("id", "score_without", "score_with")
+        benign, ["ip_dst", "dns_qry_name", "dns_qry_type", "dns_qry_rcode"], "left_semi").select(*key)
+    # Rows equal in index and id are copies; one id in two indexes may be two records.
+    return vouched.join(without.dropDuplicates(key), key).join(with_fb.dropDuplicates(key), key).select(
+        "id", "score_without", "score_with")
 
 
 # --- feedback ------------------------------------------------------------------
@@ -416,7 +424,7 @@ def word_frequencies_job(spark, data_dir):
 
 
 def rare_client_words_job(spark, data_dir):
-    return P.rare_client_words(fitted_analysis(spark, data_dir).run.counts)
+    return P.rare_client_words(fitted_words(spark, data_dir).counts)
 
 
 def domain_suspicion_job(spark, data_dir):

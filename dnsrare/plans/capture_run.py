@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from dnsrare.config import AnalysisConfig
 from dnsrare.operators.quality import clean_records, is_corrupt
+from dnsrare.operators.scoring import score_threshold
 from dnsrare.plans.analysis import suspicious_connects
 from dnsrare.sinks.writeback import write_back
 from dnsrare.sources.capture import capture_flatten, capture_lookback
-from dnsrare.sources.scores import read_scores_csv
 
 
 def capture_suspicious_connects(capture: DataFrame, feedback: DataFrame | None,
@@ -29,16 +29,12 @@ def capture_suspicious_connects(capture: DataFrame, feedback: DataFrame | None,
     """
     window = capture_lookback(capture, as_of_ms, lookback_ms)
     records = capture_flatten(window)
-    suspicious_connects(records, feedback, top_domains, config, out_dir=out_dir)
-    published = read_scores_csv(spark_of(capture), os.path.join(out_dir, "scores"),
-                                config.delimiter).dropDuplicates(["id"])
+    result = suspicious_connects(records, feedback, top_domains, config, out_dir=out_dir)
+    # An id may stand in two indexes with different contents: both name a hit.
+    keyed = score_threshold(result.scored, config.threshold).filter("dns_score >= 0").select(
+        "index", "id", "dns_score").dropDuplicates(["index", "id"])
     kept = clean_records(records).filter(~is_corrupt()).select("index", "id")
-    keyed = kept.distinct().join(published, "id").select("index", "id", "dns_score")
     write_back(capture, keyed, os.path.join(out_dir, "capture_scored"))
     return kept.join(keyed, ["index", "id"]).select(
         F.col("index").alias("_index"), F.col("id").alias("_id"), "dns_score"
     )
-
-
-def spark_of(df: DataFrame):
-    return df.sparkSession

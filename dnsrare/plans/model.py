@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,19 @@ class DnsModel:
                    vocabulary_size=meta.get("vocabulary_size"))
 
 
+@dataclass
+class WordedCorpus:
+    """Training rows turned into words, before any topic model is fitted."""
+
+    cuts: dict[str, list[float]]
+    worded: DataFrame        # training rows with features, bins, word, weight, origin
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """(ip_dst, word, n), computed when first asked for."""
+        return materialize(client_word_counts(self.worded))
+
+
 @dataclass
 class TrainingRun:
     """A fitted model with the worded training rows and their counts."""
@@ -83,23 +97,29 @@ class TrainingRun:
     counts: DataFrame        # (ip_dst, word, n)
 
 
-def train_dns_model(clean: DataFrame, benign: DataFrame | None, popular: DataFrame | None,
-                    config: AnalysisConfig = AnalysisConfig()) -> TrainingRun:
-    """Fit cuts and topics on clean records plus weighted benign feedback."""
+def word_corpus(clean: DataFrame, benign: DataFrame | None, popular: DataFrame | None,
+                config: AnalysisConfig = AnalysisConfig()) -> WordedCorpus:
+    """Fit the cuts on clean records plus weighted benign feedback, and give every row its word."""
     checkpoint_dir(clean.sparkSession)
     extra = tuple(c for c in ("id", "index") if c in clean.columns)
     training = training_records(clean, benign, extra)
     features = add_features(training, popular, config.user_domain).persist(
         StorageLevel.MEMORY_AND_DISK)
     cuts = fit_cuts(features)
-    worded = add_words(features, cuts)
-    counts = materialize(client_word_counts(worded))
+    return WordedCorpus(cuts=cuts, worded=add_words(features, cuts))
+
+
+def train_dns_model(clean: DataFrame, benign: DataFrame | None, popular: DataFrame | None,
+                    config: AnalysisConfig = AnalysisConfig()) -> TrainingRun:
+    """Fit cuts and topics on clean records plus weighted benign feedback."""
+    corpus = word_corpus(clean, benign, popular, config)
+    counts = corpus.counts
     vocabulary = counts.select("word").distinct().count()
     topics = fit_lda(
         counts.select(F.col("ip_dst").alias("doc"), "word", "n"),
         k=config.topic_count, alpha=config.alpha, beta=config.beta,
         max_iterations=config.max_iterations, seed=config.seed,
     )
-    model = DnsModel(cuts=cuts, topics=topics, user_domain=config.user_domain,
+    model = DnsModel(cuts=corpus.cuts, topics=topics, user_domain=config.user_domain,
                      vocabulary_size=vocabulary)
-    return TrainingRun(model=model, worded=worded, counts=counts)
+    return TrainingRun(model=model, worded=corpus.worded, counts=counts)

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Ids are written as they are, with any white space around them.
+_AS_IS = {"header": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_scores_csv(ranked: DataFrame, path: str, delimiter: str = ",") -> None:
     """Overwrite ``path`` with headerless id,dns_score CSV parts in rank order.
 
     The ranked frame is range-partitioned by the sort, so part files read in
     name order give the global order.
     """
-    ranked.select("id", "dns_score").write.mode("overwrite").option("header", False).option(
+    ranked.select("id", "dns_score").write.mode("overwrite").options(**_AS_IS).option(
         "sep", delimiter).csv(path)
 
 
@@ -19,7 +23,7 @@ def write_single_report(ranked: DataFrame, path: str, delimiter: str = ",") -> N
     """One headerless CSV file of a bounded, ranked result (such as a top-k)."""
     (ranked.select("id", "dns_score").coalesce(1)
      .sortWithinPartitions("dns_score", "id")
-     .write.mode("overwrite").option("header", False).option("sep", delimiter).csv(path))
+     .write.mode("overwrite").options(**_AS_IS).option("sep", delimiter).csv(path))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> int:

@@ -19,7 +19,8 @@ def read_dns_json(spark: SparkSession, path: str, require_rows: bool = True) ->
     A declared string schema keeps bare JSON numbers as their digits and
     absent keys as null; nothing is inferred.  Empty input is an error.
     """
-    df = spark.read.schema(DNS_RECORD_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    df = spark.read.schema(DNS_RECORD_SCHEMA).option("mode", "PERMISSIVE").option(
+        "allowNumericLeadingZeros", True).json(path)
     if require_rows and df.isEmpty():
         raise ValueError(f"no DNS records in {path}")
     return df
