@@ -73,8 +73,13 @@ is hereby granted.
 
 def canonical(text: Column) -> Column:
     """Lower-case words joined by single spaces, without copyright lines, in one spelling."""
-    plain = F.regexp_replace(text, _COPYRIGHT_LINE, "")
-    plain = F.concat(F.btrim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    plain = F.lower(text)
+    # Most texts name no holder, and the pattern for such lines is slow.
+    named = F.lit(False)
+    for mark in ("copyright", "(c)", "©", "all rights reserved"):
+        named = named | F.contains(plain, F.lit(mark))
+    plain = F.when(named, F.regexp_replace(plain, _COPYRIGHT_LINE, "")).otherwise(plain)
+    plain = F.concat(F.btrim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, spelling in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(spelling))
     return F.btrim(plain)
@@ -99,7 +104,8 @@ def find_licences(docs: DataFrame, digests: DataFrame) -> DataFrame:
     piece = lambda parts, whole: F.transform(parts, lambda t: F.struct(t.alias("text"), F.lit(whole).alias("whole")))
     pieces = F.concat(piece(F.array(text), True), piece(F.split(text, r"\n\s*\n"), False), piece(F.split(text, "\n"), False))
     hashed = docs.select("doc_id", F.explode(pieces).alias("piece")).select(
-        "doc_id", "piece.whole", F.sha2(canonical(F.col("piece.text")), 256).alias("digest"))
+        # Never null, so that the join need not compute it a second time to test that.
+        "doc_id", "piece.whole", F.coalesce(F.sha2(canonical(F.col("piece.text")), 256), F.lit("")).alias("digest"))
     return (
         hashed.join(F.broadcast(digests), "digest")
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.max("whole").alias("whole_text")))
