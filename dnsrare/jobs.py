@@ -36,7 +36,8 @@ from dnsrare.operators.domains import (
     popular_domains,
     subdomain_entropy,
 )
-from dnsrare.operators.feedback import feedback_benign, training_records
+from dnsrare.operators.feedback import feedback_benign, threshold_tradeoff, training_records
+from dnsrare.operators.investigation import beacon_suspects, client_volume_bands, passive_dns
 from dnsrare.operators.lda import fit_lda
 from dnsrare.operators.quality import (
     clean_records,
@@ -56,12 +57,16 @@ from dnsrare.operators.words import (
     add_features,
     feature_values,
 )
+from dnsrare.operators.worklist import analyst_worklist
 from dnsrare.plans.analysis import AnalysisResult, publish, suspicious_connects
 from dnsrare.plans.capture_run import capture_suspicious_connects as run_capture
+from dnsrare.plans.daily import client_word_novelty, daily_words, model_stability
 from dnsrare.plans.model import DnsModel, WordedCorpus, train_dns_model, word_corpus
+from dnsrare.plans.selection import topic_count_selection
+from dnsrare.plans.windowed import replay_windows
 from dnsrare.schema import DECILES, QUINTILES
 from dnsrare.session import scratch_path
-from dnsrare.sinks.files import write_quarantine, write_single_report
+from dnsrare.sinks.files import write_quarantine, write_single_report, write_worklist
 from dnsrare.sources.capture import capture_flatten
 from dnsrare.sources.dns_records import read_dns_parquet, schema_report
 from dnsrare.tables import read_table, table_path
@@ -336,11 +341,48 @@ def capture_suspicious_connects_job(spark, data_dir):
                        scratch_path(spark, "capture_run"), config=CONFIG)
 
 
-def dns_model_train_job(spark, data_dir):
-    """Fit and save the model; returns its 35 cuts (theta and phi are saved beside them)."""
+def window_scores_job(spark, data_dir):
+    """Every 30-minute indexing window of all days, fitted and scored on its own."""
+    return replay_windows(_t(spark, data_dir, "dns_capture"), _t(spark, data_dir, "analyst_feedback"),
+                          _t(spark, data_dir, "top_domains"), scratch_path(spark, "window_scores"), config=CONFIG)
+
+
+def client_word_novelty_job(spark, data_dir):
+    """Share of each client's words that it had on no earlier day."""
+    return client_word_novelty(_daily_words(spark, data_dir))
+
+
+def model_stability_job(spark, data_dir):
+    """How far each client's topic mix moves from one day's model to the next."""
+    return model_stability(_daily_words(spark, data_dir), CONFIG)
+
+
+def _daily_words(spark, data_dir) -> DataFrame:
+    return daily_words(_t(spark, data_dir, "dns_log"), _popular(spark, data_dir), CONFIG.user_domain)
+
+
+def topic_count_selection_job(spark, data_dir):
+    """Perplexity of held-out records for 5, 10, 20 and 40 topics."""
+    return topic_count_selection(fitted_words(spark, data_dir).worded, config=CONFIG)
+
+
+def dns_model_train_job(spark, data_dir, path: str | None = None):
+    """Fit the model and save it under ``path``, by default a new folder.
+
+    Returns its 35 cuts, each with the ``model_path`` that ``DnsModel.load`` reads.
+    """
+    path = path or scratch_path(spark, "dns_model")
     model = fitted_analysis(spark, data_dir).model
-    model.save(scratch_path(spark, "dns_model"))
-    return model.cuts_table(spark)
+    model.save(path)
+    return model.cuts_table(spark).withColumn("model_path", F.lit(path))
+
+
+def analyst_worklist_job(spark, data_dir):
+    """Every scored record as a row of the analysts' review file, which is written too."""
+    scored = score_threshold(fitted_analysis(spark, data_dir).scored, 1.0)
+    rows = analyst_worklist(scored)
+    write_worklist(rows, scratch_path(spark, "worklist"))
+    return rows
 
 
 def score_later_records_job(spark, data_dir):
@@ -384,6 +426,28 @@ def feedback_coverage_job(spark, data_dir):
     return P.feedback_coverage(_benign(spark, data_dir), _clean(spark, data_dir))
 
 
+def threshold_tradeoff_job(spark, data_dir):
+    """Threats and benign records that each threshold would have published."""
+    return threshold_tradeoff(_t(spark, data_dir, "analyst_feedback"))
+
+
+# --- investigation -------------------------------------------------------------
+
+def passive_dns_job(spark, data_dir):
+    """Lookup history: names, their addresses, clients and first and last sight."""
+    return passive_dns(_t(spark, data_dir, "dns_log"))
+
+
+def beacon_suspects_job(spark, data_dir):
+    """Clients and names looked up at regular intervals."""
+    return beacon_suspects(_clean(spark, data_dir))
+
+
+def client_volume_bands_job(spark, data_dir):
+    """Clients and rows per band of volume, in powers of five."""
+    return client_volume_bands(_clean(spark, data_dir), base=5)
+
+
 # --- profiles and reports ------------------------------------------------------
 
 def log_bucket_profile_job(spark, data_dir):

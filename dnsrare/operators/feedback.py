@@ -12,18 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsrare.operators.quality import fill_defaults
+from dnsrare.operators.quantiles import prefix_sums
 from dnsrare.schema import MODEL_COLUMNS
 
 BENIGN_VERDICT = "3"
+THREAT_VERDICTS = ("1", "2")
+# A score in decimal text, with or without an exponent.
+SCORE_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def is_benign(sev_col: str = "dns_sev") -> Column:
-    """Verdict, spaces trimmed, is an integer ('+' allowed, leading zeros allowed) equal to 3."""
+def verdict(sev_col: str = "dns_sev") -> Column:
+    """The verdict as a whole number in text, without spaces, '+' and leading zeros; null for other text."""
     s = F.trim(F.col(sev_col))
-    return F.coalesce(
-        s.rlike(r"^\+?[0-9]+$") & (F.regexp_replace(s, r"^\+?0*", "") == BENIGN_VERDICT),
-        F.lit(False),
-    )
+    return F.when(s.rlike(r"\A\+?[0-9]+\z"), F.regexp_replace(s, r"^\+?0*", ""))
+
+
+def is_benign(sev_col: str = "dns_sev") -> Column:
+    """Whether the verdict is 3; never null."""
+    return F.coalesce(verdict(sev_col) == BENIGN_VERDICT, F.lit(False))
 
 
 def feedback_benign(feedback: DataFrame, dup_factor: int = 1000) -> DataFrame:
@@ -54,6 +60,39 @@ def training_records(clean: DataFrame, benign: DataFrame | None,
     )
 
 
+def threshold_tradeoff(feedback: DataFrame) -> DataFrame:
+    """How many threats and benign records every threshold would have published.
+
+    One row per distinct score of a rated record.  The running sums are taken
+    in parallel over ranges of scores.
+    """
+    score = F.when(F.col("score").rlike(SCORE_PATTERN), F.col("score").try_cast("double")) + F.lit(0.0)
+    threat, benign = verdict().isin(*THREAT_VERDICTS), is_benign()
+    rated = feedback.filter(threat | benign).select(score.alias("threshold"), threat.alias("threat")).filter(
+        (F.col("threshold") > -1) & (F.col("threshold") < float("inf")))
+    # Both groups hold every score, with weight 0 where a row is of the other kind.
+    weights = rated.select("threshold", F.explode(F.create_map(
+        F.lit("threats"), F.col("threat").cast("long"), F.lit("benign"), (~F.col("threat")).cast("long"))).alias("kind", "n"))
+    sums = prefix_sums(weights, "kind", "threshold", "n")
+    upto = {kind: F.max(F.when(F.col("group") == kind, F.col("cum"))) for kind in ("threats", "benign")}
+    counts = sums.table.groupBy(F.col("value").alias("threshold")).agg(*[c.alias(k) for k, c in upto.items()])
+    all_threats = F.lit(sums.totals.get("threats", 0))
+    return counts.select(
+        "threshold", "threats", "benign", (F.col("threats") / (F.col("threats") + F.col("benign"))).alias("precision"),
+        F.when(all_threats > 0, F.try_divide(F.col("threats"), all_threats)).alias("recall"))
+
+
+THRESHOLD_TRADEOFF_SQL = """
+WITH r AS (SELECT CAST(score AS DOUBLE) AS s, regexp_replace(trim(dns_sev), '^\\+?0*', '') AS v FROM analyst_feedback
+           WHERE regexp_full_match(trim(dns_sev), '\\+?[0-9]+')
+             AND regexp_full_match(score, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')),
+k AS (SELECT s, count(*) FILTER (WHERE v IN ('1', '2')) AS t, count(*) FILTER (WHERE v = '3') AS b
+      FROM r WHERE v IN ('1', '2', '3') AND s > -1 GROUP BY s),
+c AS (SELECT s, CAST(sum(t) OVER (ORDER BY s) AS BIGINT) AS threats, CAST(sum(b) OVER (ORDER BY s) AS BIGINT) AS benign,
+             sum(t) OVER () AS everything FROM k)
+SELECT s AS threshold, threats, benign, threats / (threats + benign) AS precision,
+       CASE WHEN everything > 0 THEN threats / everything END AS recall FROM c"""
+
 FEEDBACK_BENIGN_SQL = """
 SELECT frame_time, unix_tstamp, frame_len, ip_dst, dns_qry_name,
        coalesce(dns_qry_class, 'unknown') AS dns_qry_class,

@@ -37,6 +37,7 @@ redone after the loss of an executor.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -92,14 +93,14 @@ def _sums(df: DataFrame, key: str, prefix: str, k: int) -> DataFrame:
 
 
 def fit_lda_joins(pairs: DataFrame, vocabulary: int, k: int, alpha: float, beta: float,
-                  max_iterations: int, seed: str) -> TopicModel:
-    """EM with both count tables as DataFrames (any vocabulary size).
+                  max_iterations: int, seed: str, model_sep: str | None = None) -> TopicModel:
+    """EM with both count tables as DataFrames (any vocabulary size), for one model.
 
     ``pairs`` (doc, word, n) is hash-partitioned by doc and cached.
     """
     word_row_bytes = 48 + 8 * k
 
-    start = _start_contributions(pairs, k, seed, ["doc", "word"])
+    start = _start_contributions(pairs, k, seed, ["doc", "word"], model_sep)
     start = start.persist(StorageLevel.MEMORY_AND_DISK)
     ndk = materialize(_sums(start, "doc", "d", k))
     nwk = materialize(_sums(start, "word", "w", k))
@@ -182,13 +183,33 @@ def fit_lda(corpus: DataFrame, k: int = 20, alpha: float = 1.02, beta: float = 1
             return fit_lda_broadcast(pairs, sorted(listed), k, alpha, beta, max_iterations, seed,
                                      model_sep)
         if model_sep is not None:
-            raise ValueError("many-model fits need a vocabulary within the broadcast budget")
+            model = F.substring_index("word", model_sep, 1)
+            sizes = pairs.select(model.alias("model"), "word").distinct().groupBy("model").count().collect()
+            groups = _groups_within(sorted(tuple(r) for r in sizes), max_words)
+            if len(groups) > 1:
+                # Models are independent, so they are fitted group by group.
+                fits = [fit_lda(pairs.filter(model.isin(*names)), k, alpha, beta, max_iterations, seed, model_sep=model_sep)
+                        for names in groups]
+                return TopicModel(theta=reduce(DataFrame.union, [f.theta for f in fits]),
+                                  phi=reduce(DataFrame.union, [f.phi for f in fits]), k=k)
         vocabulary = pairs.select("word").distinct().count()
-        return fit_lda_joins(pairs, vocabulary, k, alpha, beta, max_iterations, seed)
+        return fit_lda_joins(pairs, vocabulary, k, alpha, beta, max_iterations, seed, model_sep)
     finally:
         pairs.unpersist()
 
 
+def _groups_within(sizes: list[tuple[str, int]], most: int) -> list[list[str]]:
+    """Models packed in order into groups of at most ``most`` words; a larger model is a group of its own."""
+    groups, room = [], 0
+    for name, size in sizes:
+        if not groups or size > room:
+            groups.append([])
+            room = most
+        groups[-1].append(name)
+        room -= size
+    return groups
+
+
 def _topic_totals(nwk: np.ndarray, models: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """N_k and V for each word's model (one model when ``models`` is None)."""
     if models is None:

@@ -70,12 +70,6 @@ def rank_by_score(scored: DataFrame) -> DataFrame:
     return scored.select("id", "dns_score").orderBy("dns_score", "id")
 
 
-def top_suspicious(scored: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` least likely rows; a per-partition top-k then one merge."""
-    ranked = rank_by_score(scored)
-    return ranked.limit(limit) if limit > 0 else ranked
-
-
 def topic_mix_precision(mixes: DataFrame, column: str = "topic_mix", bits: int = 32) -> DataFrame:
     """Round every element to the nearest 32-bit float and widen it back.
 

@@ -21,11 +21,12 @@ from dnsrare.operators.feedback import feedback_benign
 from dnsrare.operators.quality import clean_records, corrupt_records, invalid_records
 from dnsrare.operators.scoring import rank_by_score, score_records, score_threshold
 from dnsrare.plans.model import DnsModel, TrainingRun, train_dns_model
+from dnsrare.schema import MODEL_COLUMNS
 from dnsrare.sinks.files import write_quarantine, write_scores_csv, write_single_report
 
 
 # Columns kept beside dns_score for every scored record.
-SCORED_COLUMNS = ("id", "index", "ip_dst", "dns_qry_name", "word", "domain")
+SCORED_COLUMNS = ("id", "index", *MODEL_COLUMNS, "word", "domain")
 
 
 class EmptyInputError(ValueError):

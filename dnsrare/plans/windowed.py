@@ -3,21 +3,15 @@
 A window (w - 30 min, w] holds the hits indexed in it.  Each window gets the
 analysis of the scheduled run: its clean records plus all benign feedback
 fit their own 35 cuts, words and topic model, and only that window's
-records are scored with them.
-
-All windows of a batch are fitted together instead of one after another:
-
-* cuts come from one prefix-sum pass grouped by (window, feature), and each
-  distinct value emits only the cut positions it answers;
-* bins compare a value with its window's cut array;
-* the topic model fits every window at once with (window, client) documents
-  and (window, word) words, each window normalized on its own, so the
-  result equals separate fits while the iterations are shared.
+records are scored with them.  All windows are fitted together (see
+``many_models``), so their number is not limited.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -27,26 +21,15 @@ from dnsrare.config import AnalysisConfig
 from dnsrare.operators.domains import popular_domains
 from dnsrare.operators.feedback import feedback_benign
 from dnsrare.operators.joins import broadcast_if_small
-from dnsrare.operators.lda import fit_lda, topic_product
+from dnsrare.operators.lda import topic_product
 from dnsrare.operators.quality import fill_defaults, is_corrupt, is_valid
-from dnsrare.operators.quantiles import PrefixSums, equal_level_cuts, prefix_sums
-from dnsrare.operators.words import (
-    BIN_COLUMNS,
-    FEATURE_COLUMNS,
-    FEATURE_LEVELS,
-    add_features,
-    feature_values,
-    word_column,
-)
-from dnsrare.schema import CLEAN_COLUMNS, MODEL_COLUMNS, WORD_ERROR
+from dnsrare.plans.many_models import model_key, topics_by_model, words_by_model
+from dnsrare.schema import CLEAN_COLUMNS, MODEL_COLUMNS
 from dnsrare.sinks.writeback import write_back
 from dnsrare.sources.capture import flatten_columns
 
 WINDOW_MS = 30 * 60 * 1000
-# Separates the window from a client or word in the joint fit's keys.
-SEP = "\u0001"
-# Most windows fitted in one batch (feedback is replicated into each).
-MAX_WINDOWS_PER_BATCH = 5000
+DAY_MS = 24 * 60 * 60 * 1000
 
 
 def window_end(ts_ms: Column) -> Column:
@@ -56,45 +39,11 @@ def window_end(ts_ms: Column) -> Column:
 
 def window_records(hits: DataFrame) -> DataFrame:
     """Flat records of hits that have a query name, with their window end."""
-    return hits.filter(F.col("_source.layers.dns.text_dns_qry_name").isNotNull()).select(
+    dated = F.col("_source.timestamp").isNotNull()
+    return hits.filter(dated & F.col("_source.layers.dns.text_dns_qry_name").isNotNull()).select(
         window_end(F.col("_source.timestamp")).alias("window_ms"), *flatten_columns())
 
 
-def _bin_against(value: Column, cuts: Column) -> Column:
-    """Position of the first cut >= value, -1 above all; no cuts means +Infinity cuts."""
-    below = F.size(F.filter(cuts, lambda c: c < value))
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(cuts.isNull(), F.lit(0))
-        .when(below == F.size(cuts), F.lit(-1))
-        .otherwise(below)
-        .cast("int")
-    )
-
-
-def _cut_arrays(ps: PrefixSums) -> DataFrame:
-    """(window_ms, one cut array per feature) from the grouped prefix sums."""
-    parts = []
-    for levels in sorted({len(v) for v in FEATURE_LEVELS.values()}):
-        feats = [f for f, lv in FEATURE_LEVELS.items() if len(lv) == levels]
-        table = ps.table.filter(F.substring_index("group", SEP, -1).isin(*feats))
-        totals = {g: t for g, t in ps.totals.items() if g.split(SEP, 1)[1] in feats}
-        parts.append(equal_level_cuts(PrefixSums(table=table, totals=totals), levels))
-    cuts = parts[0]
-    for p in parts[1:]:
-        cuts = cuts.unionByName(p)
-    arrays = (
-        cuts.select(F.substring_index("group", SEP, 1).cast("long").alias("window_ms"),
-                    F.substring_index("group", SEP, -1).alias("feature"), "position", "cut")
-        .groupBy("window_ms", "feature")
-        .agg(F.array_sort(F.collect_list(F.struct("position", "cut"))).alias("pc"))
-        .select("window_ms", "feature", F.transform("pc", lambda x: x["cut"]).alias("cuts"))
-    )
-    return arrays.groupBy("window_ms").agg(*[
-        F.max(F.when(F.col("feature") == f, F.col("cuts"))).alias(f"{f}_cuts") for f in FEATURE_LEVELS
-    ])
-
-
 def score_windows(hits: DataFrame, feedback: DataFrame | None, top_domains: DataFrame | None,
                   config: AnalysisConfig = AnalysisConfig(), out_dir: str | None = None) -> DataFrame:
     """(_index, _id, window_end, dns_score) for every clean, non-corrupt hit,
@@ -104,61 +53,37 @@ def score_windows(hits: DataFrame, feedback: DataFrame | None, top_domains: Data
     records = window_records(hits).persist(StorageLevel.MEMORY_AND_DISK)
     valid = records.filter(is_valid())
     clean = fill_defaults(valid)
-    windows = [r[0] for r in clean.select("window_ms").distinct().limit(MAX_WINDOWS_PER_BATCH + 1).collect()]
-    if len(windows) > MAX_WINDOWS_PER_BATCH:
-        raise ValueError("too many windows in one batch; score them in smaller batches")
     popular = popular_domains(top_domains) if top_domains is not None else None
-
     rows = clean.select("window_ms", "id", "index", *MODEL_COLUMNS,
                         F.lit(1).cast("long").alias("weight"), F.lit("record").alias("origin"))
+    windows = [str(r[0]) for r in clean.select("window_ms").distinct().collect()]
     if feedback is not None and windows:
-        benign = feedback_benign(feedback, config.dup_factor)
-        # Every window's fit includes all benign feedback.
-        replicated = benign.select(
-            F.explode(F.array(*[F.lit(int(w)).cast("long") for w in windows])).alias("window_ms"),
+        # Every window's fit includes all benign feedback; equal rows are merged first.
+        benign = feedback_benign(feedback, config.dup_factor).groupBy(*MODEL_COLUMNS).agg(F.sum("weight").alias("weight"))
+        every_window = F.split(F.lit(",".join(windows)), ",").cast("array<bigint>")
+        rows = rows.unionByName(benign.select(
+            F.explode(every_window).alias("window_ms"),
             F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("index"),
-            *MODEL_COLUMNS, "weight", F.lit("feedback").alias("origin"))
-        rows = rows.unionByName(replicated)
-    feats = add_features(rows, popular, config.user_domain).persist(StorageLevel.MEMORY_AND_DISK)
-
-    keyed = feature_values(feats.withColumn("_w", F.col("window_ms")), "weight", extra=("_w",))
-    values = keyed.select(F.concat_ws(SEP, F.col("_w").cast("string"), "feature").alias("group"),
-                          "value", "weight")
-    ps = prefix_sums(values, "group", "value", "weight")
-    cut_arrays = _cut_arrays(ps)
-    cut_arrays = broadcast_if_small(cut_arrays, len(windows), 2048)
-    binned = feats.join(cut_arrays, "window_ms", "left").withColumns({
-        BIN_COLUMNS[f]: _bin_against(F.col(FEATURE_COLUMNS[f]), F.col(f"{f}_cuts"))
-        for f in FEATURE_LEVELS
-    })
-    worded = binned.withColumn("word", word_column()).persist(StorageLevel.MEMORY_AND_DISK)
-
-    counts = (
-        worded.filter((F.col("word") != WORD_ERROR) & F.col("ip_dst").isNotNull())
-        .groupBy("window_ms", "ip_dst", "word").agg(F.sum("weight").alias("n"))
-    )
-    corpus = counts.select(
-        F.concat_ws(SEP, F.col("window_ms").cast("string"), "ip_dst").alias("doc"),
-        F.concat_ws(SEP, F.col("window_ms").cast("string"), "word").alias("word"), "n")
-    model = fit_lda(corpus, k=config.topic_count, alpha=config.alpha, beta=config.beta,
-                    max_iterations=config.max_iterations, seed=config.seed, model_sep=SEP)
+            *MODEL_COLUMNS, "weight", F.lit("feedback").alias("origin")))
+    worded = words_by_model(rows, popular, config.user_domain, "window_ms").persist(StorageLevel.MEMORY_AND_DISK)
+    model = topics_by_model(worded, config, "window_ms")
 
     scored_records = worded.filter((F.col("origin") == "record") & ~is_corrupt())
     pairs = scored_records.select(
-        F.concat_ws(SEP, F.col("window_ms").cast("string"), "ip_dst").alias("doc"),
-        F.concat_ws(SEP, F.col("window_ms").cast("string"), "word").alias("wkey")).distinct()
+        model_key("window_ms", "ip_dst").alias("doc"),
+        model_key("window_ms", "word").alias("wkey")).distinct()
     theta = model.theta.select("doc", F.col("probs").alias("topic_mix"))
     phi = model.phi.select(F.col("word").alias("wkey"), F.col("probs").alias("topic_probs"))
-    # phi is the vocabulary the fit already held within its broadcast budget.
-    pair_scores = pairs.join(theta, "doc", "left").join(F.broadcast(phi), "wkey", "left").select(
+    phi = broadcast_if_small(phi, phi.count(), 64 + 8 * model.k)
+    pair_scores = pairs.join(theta, "doc", "left").join(phi, "wkey", "left").select(
         "doc", "wkey",
         F.when(F.col("topic_mix").isNull() | F.col("topic_probs").isNull(), F.lit(0.0))
         .otherwise(topic_product()).alias("dns_score"))
     result = (
         scored_records.select(
             "index", "id", "window_ms",
-            F.concat_ws(SEP, F.col("window_ms").cast("string"), "ip_dst").alias("doc"),
-            F.concat_ws(SEP, F.col("window_ms").cast("string"), "word").alias("wkey"))
+            model_key("window_ms", "ip_dst").alias("doc"),
+            model_key("window_ms", "word").alias("wkey"))
         .join(pair_scores, ["doc", "wkey"], "left")
         .select(F.col("index").alias("_index"), F.col("id").alias("_id"),
                 F.timestamp_millis("window_ms").alias("window_end"),
@@ -173,3 +98,25 @@ def score_windows(hits: DataFrame, feedback: DataFrame | None, top_domains: Data
         keyed_scores = result.select(F.col("_index").alias("index"), F.col("_id").alias("id"), "dns_score")
         write_back(hits, keyed_scores, os.path.join(out_dir, "capture_scored"))
     return result
+
+
+def replay_windows(capture: DataFrame, feedback: DataFrame | None, top_domains: DataFrame | None, out_dir: str,
+                   days: Sequence[datetime.date] | None = None,
+                   config: AnalysisConfig = AnalysisConfig()) -> DataFrame:
+    """Score all windows of whole UTC days again, such as after a change of the model.
+
+    A day holds the 48 windows that end after its midnight, up to and with the
+    next one; ``days`` is all days when absent.  Scores are kept by day under
+    ``out_dir/scores``: replayed days replace their earlier scores, other days
+    stay.  Quarantined rows and the updated capture documents go to ``out_dir``
+    too.  Returns (_index, _id, window_end, dns_score) of the replayed days.
+    """
+    day = F.date_from_unix_date(F.floor((window_end(F.col("_source.timestamp")) - 1) / DAY_MS).cast("int"))
+    hits = capture.filter(F.col("_source.timestamp").isNotNull())
+    if days is not None:
+        hits = hits.filter(day.isin(*days))
+    path = os.path.join(out_dir, "scores")
+    scores = score_windows(hits, feedback, top_domains, config, out_dir=out_dir)
+    scores.withColumn("day", F.to_date(F.col("window_end") - F.expr("INTERVAL 1 SECOND"))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return scores

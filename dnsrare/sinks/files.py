@@ -36,3 +36,13 @@ def write_quarantine(rows: DataFrame, path: str) -> int:
         return n
     finally:
         rows.unpersist()
+
+
+def write_worklist(rows: DataFrame, path: str) -> None:
+    """Write review rows as unquoted tab-separated files, each with one header line.
+
+    Part files read in name order keep the order of the rows.
+    """
+    rows.write.mode("overwrite").options(
+        header=True, sep="\t", emptyValue="", nullValue="", quote="\u0000", escape="\u0000",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

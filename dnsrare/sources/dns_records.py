@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsrare.schema import DNS_ALL_COLUMNS, DNS_RECORD_COLUMNS, DNS_RECORD_SCHEMA
@@ -61,8 +60,3 @@ def read_dns_parquet(spark: SparkSession, path: str) -> DataFrame:
     df = require_dns_schema(spark.read.parquet(path), path)
     keep = [c for c in DNS_ALL_COLUMNS if c in df.columns]
     return df.select(*keep)
-
-
-def as_strings(df: DataFrame) -> DataFrame:
-    """Cast every column to string, for inputs typed by an upstream reader."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
