@@ -1,9 +1,11 @@
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from dnsrare.config import AnalysisConfig
 from dnsrare.plans.capture_run import capture_suspicious_connects
-from dnsrare.plans.windowed import score_windows
+from dnsrare.plans.windowed import replay_windows, score_windows
 from dnsrare.tables import read_table
 
 CONFIG = AnalysisConfig(user_domain="norvane", max_iterations=3)
@@ -23,3 +25,15 @@ def test_joint_window_fit_equals_single_window_run(spark, data_root, tmp_path):
     mine = sorted((r["_index"], r["_id"], round(r["dns_score"], 9)) for r in by_window[busiest])
     theirs = sorted((r["_index"], r["_id"], round(r["dns_score"], 9)) for r in single)
     assert mine == theirs
+
+
+def test_replayed_days_replace_their_scores_only(spark, data_root, tmp_path):
+    first, second = datetime.date(2026, 3, 3), datetime.date(2026, 3, 4)
+    hour = F.pmod(F.floor(F.col("_source.timestamp") / 3600000), F.lit(24))
+    cap = read_table(spark, os.path.join(data_root, "sf0.001"), "dns_capture").filter(hour == 9)
+    config = AnalysisConfig(topic_count=2, max_iterations=1)
+    both = sorted(map(tuple, replay_windows(cap, None, None, str(tmp_path), [first, second], config).collect()))
+    one = sorted(map(tuple, replay_windows(cap, None, None, str(tmp_path), [second], config).collect()))
+    assert one and one == [r for r in both if r[2].date() == second] and len(one) < len(both)
+    kept = spark.read.parquet(str(tmp_path / "scores")).select("_index", "_id", "window_end", "dns_score")
+    assert sorted(map(tuple, kept.collect())) == both
