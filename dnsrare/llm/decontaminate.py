@@ -1,10 +1,10 @@
 """Find training documents that hold benchmark items, also edited ones.
 
-An item's rare word n-grams serve as seeds: rarity is measured over all
-documents, relative to the item's other n-grams, so an item that leaked into
-many documents keeps its seeds.  Where a document has a seed, the passage
-around it is aligned with the item word by word (Smith-Waterman), which scores
-copies with changed, added and missing words.
+Every word n-gram of an item serves as a seed, however common it is, so a copy
+is found by whichever n-grams its edits left.  Where a document has a seed, the
+passage around it is aligned with the item word by word (Smith-Waterman), which
+scores copies with changed, added and missing words.  Most chance hits are
+refuted before that, as their passages hold too few of the item's words.
 """
 
 from __future__ import annotations
@@ -31,6 +31,16 @@ _MATCH, _CHANGE, _GAP = 1.0, -0.5, -0.5
 BLOCK_CHARS = 8_000_000
 # Alignments done at once.
 _BATCH = 512
+# An item's words are noted as bits in a row of this many bytes, a power of two.
+_NOTED = 64
+
+
+def _byte(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(3) & np.uint64(_NOTED - 1)).astype(np.int64)
+
+
+def _bit(hashes: np.ndarray) -> np.ndarray:
+    return np.uint8(1) << (hashes & np.uint64(7)).astype(np.uint8)
 
 
 @dataclass
@@ -42,6 +52,7 @@ class Items:
     grams: np.ndarray
     item: np.ndarray
     place: np.ndarray     # first word of the n-gram in its item
+    noted: np.ndarray     # one row of bits per item, set for the hashes of its words
 
     @staticmethod
     def of(table: pa.Table) -> Items:
@@ -50,10 +61,9 @@ class Items:
         at, grams = words.windows(SEED_WORDS)
         item = words.text_of()[at]
         order = np.argsort(grams, kind="stable")
-        return Items(table["item_id"].to_pylist(), words, grams[order], item[order], (at - words.first[item])[order])
-
-    def keep(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.grams[chosen], self.item[chosen], self.place[chosen])
+        noted = np.zeros((len(table), _NOTED), np.uint8)
+        np.bitwise_or.at(noted, (words.text_of(), _byte(words.hashes)), _bit(words.hashes))
+        return Items(table["item_id"].to_pylist(), words, grams[order], item[order], (at - words.first[item])[order], noted)
 
     def matches(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (index into ``grams``, index into the items' n-grams) with equal hashes."""
@@ -65,26 +75,16 @@ class Items:
         return np.repeat(near, count), np.repeat(first, count) + shift
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep the n-grams that are found in no more places than half of their item's n-grams."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def most_score(passages: np.ndarray, noted: np.ndarray) -> np.ndarray:
+    """A score that no alignment of a passage with its item exceeds.
 
-    def counted(batches):
-        seen = np.zeros(len(shared.value.grams), np.int64)
-        for batch in batches:
-            for piece in text_slices(batch):
-                _, grams = split_words(piece.column("text"), lower=True, bare=True).windows(SEED_WORDS)
-                seen += np.bincount(shared.value.matches(grams)[1], minlength=len(seen))
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["gram", "n"])
-
-    rows = docs.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    places = np.zeros(len(items.grams), np.int64)
-    places[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    order = np.lexsort((places, items.item))
-    first = np.searchsorted(items.item[order], np.arange(len(items.ids) + 1))
-    middle = places[order][np.minimum((first[:-1] + np.maximum(first[1:], 1) - 1) // 2, len(order) - 1)]
-    return items.keep(places <= middle[items.item])
+    A passage word can match only if the item has it, and costs as much as a
+    change otherwise; the best run of words bounds the alignment.
+    """
+    known = (noted[np.arange(len(passages))[:, None], _byte(passages)] & _bit(passages) != 0) & (passages != 0)
+    total = np.zeros((len(passages), passages.shape[1] + 1))
+    np.cumsum(np.where(known, _MATCH, max(_CHANGE, _GAP)), axis=1, out=total[:, 1:])
+    return (total - np.minimum.accumulate(total, axis=1)).max(1)
 
 
 def align(passages: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -132,9 +132,16 @@ def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
 
     def rows(hashes, begin, size):
         wide = np.arange(size.max())
-        return np.where(wide < size[:, None], hashes[np.minimum(begin[:, None] + wide, len(hashes) - 1)], 0)
+        return np.where(wide < size[:, None], hashes[np.minimum(begin[:, None] + wide, len(hashes) - 1)], np.uint64(0))
+
+    def batches(chosen):
+        return (chosen[i:i + _BATCH] for i in range(0, len(chosen), _BATCH))
 
-    for some in (by_size[i:i + _BATCH] for i in range(0, len(by_size), _BATCH)):
+    for some in batches(by_size):
+        score[some] = most_score(rows(words.hashes, start[some], end[some] - start[some]), items.noted[item[some]])
+    able = score >= LEAST_SHARE * length
+    score[~able] = 0
+    for some in batches(by_size[able[by_size]]):
         score[some] = align(rows(words.hashes, start[some], end[some] - start[some]),
                             rows(items.words.hashes, items.words.first[item[some]], length[some]), length[some])
     share = score / np.maximum(length, 1)
@@ -165,7 +172,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         chosen = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         items = Items.of(chosen.select(F.col("item_id").cast("long").alias("item_id"), "text").toArrow())
         if len(items.grams):
-            result = result.unionByName(_search(docs, rare_seeds(docs, items), schema))
+            result = result.unionByName(_search(docs, items, schema))
     return result
 
 

@@ -159,6 +159,17 @@ def test_benchmark_items_are_found_edited_too(spark, rows, docs):
     assert find_contaminated(both, items.limit(0)).count() == 0
 
 
+def test_edited_and_partial_copies_are_found_by_what_is_left(spark):
+    items = [[f"{name}{i}" for i in range(40)] for name in ("lone", "half", "twice", "stock")]
+    edit = lambda words: [w if i % 5 else "changed" for i, w in enumerate(words)]
+    # The second half of the last item is a phrase that many documents hold.
+    texts = [edit(items[0]), items[1][:20], items[2], edit(items[2]), *[items[3][20:] + [f"more{i}"] for i in range(30)]]
+    docs = spark.createDataFrame([(i, " ".join(["before", *t, "after"])) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in find_contaminated(docs, table).collect()}
+    assert got == pytest.approx({(0, 0): 0.7125, (1, 1): 0.5, (2, 2): 1.0, (3, 2): 0.7125} | {(i, 3): 0.5 for i in range(4, 34)})
+
+
 def test_licences_in_canonical_form(spark):
     mit = KNOWN[0][1]
     table = spark.createDataFrame(
