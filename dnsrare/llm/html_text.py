@@ -64,8 +64,9 @@ def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if tag:
             tag = tag.lower()
             kind = tag if tag in _KNOWN_TAGS else "other"
-            yield f"<{kind}>", "\n" if tag in BLOCKS else "", outside, main
+            piece = f"<{kind}>", "\n" if tag in BLOCKS else ""
             if closes:
+                yield *piece, outside, main
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == tag:
                         del stack[depth:]
@@ -79,7 +80,10 @@ def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 shut = shut or bool(_HIDDEN.search(item[4]))
                 if shut or tag in BLOCKS:
                     around = f"in {'boilerplate' if shut or outside else kind}"
+                yield *piece, outside or shut, main
                 stack.append((tag, around, outside or shut, main or tag in MAIN))
+            else:
+                yield *piece, outside, main
         elif item[1]:
             yield f"<{item[1].lower()}>", "", outside, main
         elif raw[0] != "<" or raw == "<":
@@ -123,10 +127,18 @@ def fit_weights(pages: DataFrame) -> dict[str, float]:
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """Text of the best contiguous run: blocks joined by one space, references decoded."""
+    """Text of the best contiguous run: blocks joined by one space, references decoded.
+
+    Elements that never hold main text are left out of the run, so their length
+    does not part the text around them.  On a page that marks its main text they
+    do so outside the mark.
+    """
     items = list(page_items(page))
+    marked = any(main for *_, main in items)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
-    for at, (kind, text, outside, _) in enumerate(items):
+    for at, (kind, text, outside, main) in enumerate(items):
+        if outside and (main or not marked):
+            continue
         if kind[0] == "<":
             total += weights.get(kind, -0.5)
         else:
@@ -135,7 +147,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             total, start = 0.0, at + 1
         elif total > best:
             best, best_run = total, (start, at + 1)
-    kept = (text for _, text, outside, _ in items[slice(*best_run)] if text and not outside)
+    kept = (text for kind, text, outside, _ in items[slice(*best_run)] if kind[0] == "<" or not outside)
     return " ".join(html.unescape("".join(kept)).split())
 
 

@@ -84,6 +84,21 @@ def test_page_text_is_the_article(spark):
     assert got[0] == got[30] == want and got[31] == got[32] == got[33] == ""
 
 
+def _page_texts(spark, bodies):
+    """Texts of pages, with weights learned from plain marked articles."""
+    plain = "<body><nav><a>Home now</a></nav><article><h1>Head</h1><p>Some words of an article.</p></article><div>Other words</div><footer>all</footer></body>"
+    learn = spark.createDataFrame([(i, "u", plain) for i in range(40)], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(i, "u", f"<html>{body}</html>") for i, body in enumerate(bodies)], learn.schema)
+    return [r.text for r in extract_text(pages, fit_weights(learn)).orderBy("page_id").collect()]
+
+
+def test_long_boxes_do_not_part_an_article(spark):
+    lead, rest, box = "lead " * 30, "rest " * 60, "<aside><p>" + "letter " * 80 + "</p></aside>"
+    parts = [(lead, rest), (rest, lead)]
+    bodies = [f"<body><{tag}><h1>Head</h1><p>{a}</p>{box}<p>{b}</p></{tag}></body>" for tag in ("article", "div") for a, b in parts]
+    assert _page_texts(spark, bodies) == [" ".join(f"Head {a}{b}".split()) for _ in range(2) for a, b in parts]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Stand-ins for insults and prose.
     rng = np.random.default_rng(3)
