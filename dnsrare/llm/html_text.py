@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +28,8 @@ _ITEM = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>"
     r"|[^<]+|<", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
 
 # Elements that end a run of running text; others stand inside a line.
 BLOCKS = frozenset("""address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset
@@ -41,8 +42,12 @@ OUTSIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising ban
 complementary consent contentinfo cookie cookies disqus footer form gdpr menu nav navbar navigation newsletter notice
 popup promo promoted related responses search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget""".split())
+# Parts of a name that tell how a page is laid out or what it allows: "no-sidebar", "comments-open".
+LAYOUT_NAMES = frozenset("""closed disabled enabled free has have hidden hide layout no non not off on open page show
+template theme visible with without""".split())
 # A header inside the main text holds its headline.
 MAIN = frozenset(("article", "main"))
+_MAIN_TAG = re.compile(r"<(?:article|main)\b", re.I)
 _KNOWN_TAGS = BLOCKS | EMPTY | frozenset("a abbr b cite code em font i label mark q s small span strong sub sup time u".split())
 _NO_CLOSE = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
              "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -50,13 +55,61 @@ _NO_CLOSE = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
 _PRIOR = 1.0
 
 
+@lru_cache(10_000)
+def names_outside(name: str) -> bool:
+    """Whether a single class, id or role names something that never holds main text."""
+    parts = set(re.split(r"[^a-z]+", name.lower()))
+    return bool(parts & OUTSIDE_NAMES) and not parts & LAYOUT_NAMES
+
+
+def read_attributes(attributes: str) -> tuple[bool, bool]:
+    """Whether a tag's attributes hide its element, and whether they name it as outside the main text."""
+    hidden = named = False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name in ("class", "id", "role"):
+            named = named or any(map(names_outside, value.split()))
+        elif name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true":
+            hidden = True
+        elif name == "style":
+            hidden = hidden or bool(_NO_DISPLAY.search(value.lower()))
+    return hidden, named
+
+
+def _close(stack: list[tuple], tag: str) -> None:
+    """Take the innermost element of that name, and all in it, off the stack."""
+    for depth in range(len(stack) - 1, -1, -1):
+        if stack[depth][0] == tag:
+            del stack[depth:]
+            break
+
+
+def _around_main(page: str) -> set[int]:
+    """Where the tags of the first marked main text and of the elements around it begin."""
+    stack: list[tuple[str, int]] = []
+    for item in _ITEM.finditer(page) if _MAIN_TAG.search(page) else ():
+        tag = (item[3] or "").lower()
+        if item[2]:
+            _close(stack, tag)
+        elif tag in MAIN:
+            return {item.start(), *(at for _, at in stack)}
+        elif tag and tag not in EMPTY and not item[4].endswith("/"):
+            while stack and stack[-1][0] in _NO_CLOSE.get(tag, ()):
+                stack.pop()
+            stack.append((tag, item.start()))
+    return set()
+
+
 def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(kind, text, outside, main) of every piece of text and every tag, in order.
 
     ``kind`` names a tag, or the surroundings of a text; ``text`` is empty for
     tags that do not end a line.  ``outside`` tells that an enclosing element
-    never holds main text, ``main`` that one is marked as the main text.
+    never holds main text, ``main`` that one is marked as the main text.  The
+    page's body, <main>, and the first marked text with all around it are never
+    outside by their names; further articles may be, as readers' comments are.
     """
+    around_main = None
     stack: list[tuple[str, str, bool, bool]] = []  # name, kind of its text, outside, main
     for item in _ITEM.finditer(page):
         raw, closes, tag = item[0], item[2], item[3]
@@ -67,17 +120,17 @@ def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             piece = f"<{kind}>", "\n" if tag in BLOCKS else ""
             if closes:
                 yield *piece, outside, main
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
-                        break
+                _close(stack, tag)
             elif tag not in EMPTY and not item[4].endswith("/"):
                 while stack and stack[-1][0] in _NO_CLOSE.get(tag, ()):
                     stack.pop()
                 _, around, outside, main = stack[-1] if stack else ("", "text", False, False)
-                named = {word for found in _NAMES.findall(item[4]) for word in re.split(r"[^a-z]+", "".join(found).lower())}
-                shut = (tag in OUTSIDE and not (tag == "header" and main)) or bool(named & OUTSIDE_NAMES and tag not in ("html", "body"))
-                shut = shut or bool(_HIDDEN.search(item[4]))
+                hidden, named = read_attributes(item[4]) if item[4] else (False, False)
+                if named:
+                    around_main = _around_main(page) if around_main is None else around_main
+                    named = tag != "main" and item.start() not in around_main
+                shut = (tag in OUTSIDE and not (tag == "header" and main)) or (
+                    tag not in ("html", "body") and (hidden or named))
                 if shut or tag in BLOCKS:
                     around = f"in {'boilerplate' if shut or outside else kind}"
                 yield *piece, outside or shut, main

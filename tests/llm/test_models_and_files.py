@@ -99,6 +99,17 @@ def test_long_boxes_do_not_part_an_article(spark):
     assert _page_texts(spark, bodies) == [" ".join(f"Head {a}{b}".split()) for _ in range(2) for a, b in parts]
 
 
+def test_layout_names_do_not_hide_an_article(spark):
+    text = "<h1>Head</h1><p>" + "word " * 20 + "</p>"
+    shown = ['<div class="overflow-hidden">{}</div>', '<div aria-hidden="false">{}</div>', '<div class="content no-sidebar">{}</div>',
+             '<article class="post comments-open">{}</article>', '<div class="search widget"><article class="share">{}</article></div>',
+             '<div data-note="hidden" title="class=ad">{}</div>', '<main id="newsletter">{}</main>']
+    left_out = ["<div hidden>{}</div>", '<div aria-hidden="true">{}</div>', '<div style="color:red; display: none">{}</div>',
+                '<div class="box newsletter-box">{}</div>', '<div id="site-nav">{}</div>']
+    got = _page_texts(spark, [f"<body class='has-sidebar'>{p.format(text)}</body>" for p in shown + left_out])
+    assert got == [" ".join(["Head", *["word"] * 20])] * len(shown) + [""] * len(left_out)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Stand-ins for insults and prose.
     rng = np.random.default_rng(3)
