@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dnsrare.llm.decontaminate import find_contaminated, without_contaminated
-from dnsrare.llm.licences import KNOWN, find_licences, licence_digests
+from dnsrare.llm.licences import KNOWN, TERMS, TEXTS, find_licences, licence_digests
 from dnsrare.llm.mixing import mix_sources, mixed_documents
 from dnsrare.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from dnsrare.llm.quality_rules import binomial_tail, judge, keep_good, measure
@@ -177,3 +177,18 @@ def test_licences_in_canonical_form(spark):
          (5, "prose\n\nreleased under the MIT licence!!\nmore"), (6, mit.replace("free of charge", "for money"))], "doc_id int, text string")
     got = {r.doc_id: (r.licences, r.whole_text) for r in find_licences(table, licence_digests(spark)).collect()}
     assert got == {1: (["MIT"], True), 2: (["MIT"], True), 5: (["MIT"], False)}
+
+
+def test_full_licences_are_found_anywhere(spark):
+    full = {name: (TEXTS / f"{name}.txt").read_text() for name in TERMS}
+    known = dict(reversed(KNOWN[:5]))
+    mit, bsd = known["MIT"], known["BSD-3-Clause"]
+    own = bsd.replace("the copyright holder nor", "Example Ltd. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE LTD. AND").replace("3. N", "* N")
+    texts = {"MIT": [f"MIT License\n\nCopyright (c) 2020 A. Author\n\n{mit}", f"The MIT License (MIT)\n{mit}"],
+             "BSD-3-Clause": [f"BSD 3-Clause License\n\n{own}"], "BSD-2-Clause": [known["BSD-2-Clause"]]}
+    rows = [(name, text, True) for name, some in texts.items() for text in some] + [(name, text, True) for name, text in full.items()]
+    rows += [(name, f"Some prose stands before.\n\n{text}\n\nAnd more prose follows.", False) for name, text, _ in rows]
+    rows.append(("Apache-2.0", "/*\n" + "".join(f" * {line}\n" for line in full["Apache-2.0"].split("\n")) + " */\nint main() {}", False))
+    table = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(rows)], "doc_id int, text string")
+    got = {r.doc_id: (r.licences, r.whole_text) for r in find_licences(table, licence_digests(spark)).collect()}
+    assert got == {i: ([name], whole) for i, (name, _, whole) in enumerate(rows)}
