@@ -31,6 +31,8 @@ BLOCK_IDS = 1 << 20
 # Words whose ids a Python worker remembers.
 _REMEMBERED = 400_000
 _LONE_MARKS = (".", ",")
+# What every special token begins with.
+_SPECIAL = "<|"
 # Byte-level vocabularies write the bytes of control characters, spaces and some others as letters from U+0100 on.
 _WRITTEN_AS_IS = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _WRITTEN_AS_IS)}
@@ -79,7 +81,9 @@ class WordTokenizer:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, end to end and with the end id after every text, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-        coded = pc.ascii_lower(split.flatten()).dictionary_encode()
+        # Special tokens are matched before the tokenizer folds case, so words that may hold one stay as they are.
+        words = split.flatten()
+        coded = pc.if_else(pc.match_substring(words, _SPECIAL), words, pc.ascii_lower(words)).dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > _REMEMBERED:

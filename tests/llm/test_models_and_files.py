@@ -34,7 +34,8 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    texts = ["Hello, wörld! it's 3.50€", None, "", "  \n ", "ÉTÉ Straße, éte ΣΑΣ İx", "don't stop. the the, <|endoftext|> <|x", "a b​c ½²", "word " * 3000]
+    texts = ["Hello, wörld! it's 3.50€", None, "", "  \n ", "ÉTÉ Straße, éte ΣΑΣ İx", "don't stop. the the, <|endoftext|> <|x", "a b​c ½²", "word " * 3000,
+             "<|ENDOFTEXT|> A<|EndOfText|>. B<|endoftext|>C"]
     rows = [(i * 3 - 5, t) for i, t in enumerate(texts)]
     got = sorted(tokenized(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path).collect())
     start, want = 0, []
