@@ -241,12 +241,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of every group, the one with the smallest id, with its own columns.
 
-    Of rows that share an id, one stays; all documents without an id stay.
+    Of rows that share an id, the one with the first text in byte order stays,
+    empty texts last; all documents without an id stay.
     """
-    keep = near_duplicate_groups(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    # A row without shingles is its own group, also where another row of its id has a text.
+    ids = materialize(
+        near_duplicate_groups(docs).filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("kept_id"))
+        .agg(F.min("component_id").alias("component"), F.count("*").alias("n")).filter("kept_id = component").drop("component"))
     row = docs.select(F.struct("*").alias("row"))
-    kept = row.join(keep, F.col("row.doc_id") == F.col("kept_id"), "left_semi")
-    return kept.unionByName(row.filter("row.doc_id IS NULL")).select("row.*")
+    same_id = F.col("row.doc_id") == F.col("kept_id")
+    single = row.join(ids.filter("n = 1"), same_id, "left_semi")
+    order = F.struct(F.length(F.coalesce(F.btrim("row.text", F.lit(" \t\n\v\f\r")), F.lit(""))) == 0, "row.text", F.to_json("row"))
+    repeated = row.join(ids.filter("n > 1"), same_id).groupBy("kept_id").agg(F.min_by("row", order).alias("row")).select("row")
+    return single.unionByName(repeated).unionByName(row.filter("row.doc_id IS NULL")).select("row.*")
 
 
 def near_duplicates_job(spark, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_near_duplicate_groups_equal_brute_force(rows, docs):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if root(i) == i}
 
 
+def test_one_row_of_a_repeated_id_stays(spark):
+    text, other = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    table = [(1, text, "en"), (1, text, "en"), (1, text, "de"), (2, other, "en"), (3, other, "en"), (3, "", "en"), (4, None, "en"),
+             (4, text + " more", "en"), (5, "", "en"), (5, "", "en"), (6, "z y x", "en"), (6, "a b c", "en"), (6, None, "en"), (None, text, "en"), (None, text, "en")]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string").repartition(4)
+    got = sorted(map(tuple, without_near_duplicates(docs).collect()), key=repr)
+    assert got == sorted([(1, text, "de"), (2, other, "en"), (5, "", "en"), (6, "a b c", "en"), (None, text, "en"), (None, text, "en")], key=repr)
+
+
 def test_mix_reaches_its_targets(rows, docs):
     got = mix_sources(docs).select("row.doc_id", "row.source", "size", "source_size", "target", "copies").collect()
     sizes, target = collections.Counter(), {}
