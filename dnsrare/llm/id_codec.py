@@ -21,7 +21,7 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"IDRC1\0\0\0"
+MAGIC = b"IDRC2\0\0\0"
 _HEADER = "<8sQIIIII"  # magic, ids, lanes, distinct ids, words of code, checksums of the ids and of the body
 MOST_LANES = 4096
 _LEAST_STEPS = 128
@@ -31,6 +31,10 @@ _LOW = 1 << 32         # a lane emits a word of 16 bits when its range falls bel
 _MASK = _LOW - 1
 _TABLE_BITS = 16       # size of the hashed order-2 table
 _SURE = 7              # highest confidence of a table entry
+# What becomes of an entry by its confidence, after a wrong guess and then after a right one:
+# a right guess gains confidence; a wrong one loses half, or its place.
+_KEEPS = np.array([False, False] + [True] * 14)
+_NEXT = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], np.int32)
 
 
 class BlockError(ValueError):
@@ -50,11 +54,21 @@ class _Model:
         # Hits and trials of each table by confidence.
         self.hits, self.trials = np.ones((2, _SURE + 1), np.int64), np.full((2, _SURE + 1), 4, np.int64)
         self.error = np.ones(3, np.int64)
+        self._weigh()
         self.last = self.before = np.full(lanes, size, np.int32)
 
     def _sum(self) -> None:
         self.upto = np.concatenate(([0], np.cumsum(self.counts)))
         self.total = int(self.upto[-1])
+        self.share = self.counts * _ONE // self.total
+
+    def _weigh(self) -> None:
+        """Weights of the three predictions, in 1/65536, and the tables' hit rates."""
+        trust = (int(self.error.sum()) << 8) // self.error
+        trust = trust * trust
+        self.weights = trust * _ONE // int(trust.sum())
+        self.rate = self.hits * _ONE // self.trials
+        self.weighed = self.rate * self.weights[1:, None]
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The candidate of every lane, and its probability in 1/65536."""
@@ -63,29 +77,30 @@ class _Model:
         self.k1, self.k2 = entry1 & _SURE, entry2 & _SURE
         self.from1, self.from2 = entry1 >> 3, entry2 >> 3
         self.candidate = np.where(self.k2 > 0, self.from2, self.from1)
-        rate = self.hits * _ONE // self.trials
-        self.votes = (
-            self.counts[self.candidate] * _ONE // self.total,
-            np.where(self.from1 == self.candidate, rate[0][self.k1], 0),
-            np.where(self.from2 == self.candidate, rate[1][self.k2], 0))
-        trust = (int(self.error.sum()) << 8) // self.error
-        trust = trust * trust
-        mixed = sum(vote * int(weight) for vote, weight in zip(self.votes, trust)) // int(trust.sum())
-        return self.candidate, np.clip(mixed, 64, _ONE - 64)
+        self.same1, self.same2 = self.from1 == self.candidate, self.from2 == self.candidate
+        mixed = self.share[self.candidate] * self.weights[0]
+        mixed += self.weighed[0][self.k1] * self.same1
+        mixed += self.weighed[1][self.k2] * self.same2
+        mixed >>= 16
+        return self.candidate, np.clip(mixed, 64, _ONE - 64, out=mixed)
 
     def learn(self, ids: np.ndarray) -> None:
-        if self.step % 4 == 0:
+        measured = self.step < 8 or self.step % 8 == 0
+        if measured:
             hit = np.where(ids == self.candidate, _ONE, 0)
-            self.error += [int(np.abs(hit - vote).sum()) >> 8 for vote in self.votes]
+            votes = self.share[self.candidate], self.rate[0][self.k1] * self.same1, self.rate[1][self.k2] * self.same2
+            self.error += [int(np.abs(hit - vote).sum()) >> 8 for vote in votes]
         for order, (table, at, guess, k) in enumerate((
                 (self.after1, self.last, self.from1, self.k1), (self.after2, self.at2, self.from2, self.k2))):
             right = guess == ids
-            seen = np.bincount(k + 8 * right, minlength=16).reshape(2, 8)
-            self.trials[order] += seen.sum(0)
-            self.hits[order] += seen[1]
-            # A right guess gains confidence; a wrong one loses half, or its place.
-            keeps = right | (k > 1)
-            table[at] = np.where(keeps, guess, ids) * 8 + np.where(right, np.minimum(k + 1, _SURE), np.where(keeps, k >> 1, 1))
+            state = k + 8 * right
+            if measured:
+                seen = np.bincount(state, minlength=16).reshape(2, 8)
+                self.trials[order] += seen.sum(0)
+                self.hits[order] += seen[1]
+            table[at] = np.where(_KEEPS[state], guess, ids) * 8 + _NEXT[state]
+        if measured:
+            self._weigh()
         self.before, self.last = self.last, ids
         self.pending.append(ids)
         self.step += 1
@@ -103,6 +118,15 @@ class _Lanes:
     def __init__(self, lanes: int):
         self.low, self.range = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48, np.int64)
 
+    def choose(self, first, chance) -> np.ndarray:
+        """Keep the first ``chance`` of 65,536 parts in lanes where ``first``, else the rest; returns what was cut off below."""
+        part = self.range >> 16
+        upper = part * chance
+        below = np.where(first, 0, upper)
+        self.low += below
+        self.range = np.where(first, upper, (part << 16) - upper)
+        return below
+
     def narrow(self, lanes, start, width, total) -> np.ndarray:
         """Shrink intervals to [start, start + width) of ``total`` parts; returns what was cut off below."""
         part = self.range[lanes] // total
@@ -113,7 +137,7 @@ class _Lanes:
 
     def short(self, lanes) -> np.ndarray:
         """Lanes that must give off a word; their intervals are cut so that its value is settled."""
-        lanes = lanes[self.range[lanes] < _LOW]
+        lanes = np.flatnonzero(self.range < _LOW) if len(lanes) == len(self.range) else lanes[self.range[lanes] < _LOW]
         low, width = self.low[lanes], self.range[lanes]
         split = (low >> 32) != ((low + width - 1) >> 32)
         self.range[lanes] = np.where(split, _LOW - (low & _MASK), width) << 16
@@ -151,7 +175,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     for row in grid:
         candidate, chance = model.predict()
         hit = row == candidate
-        state.narrow(every, np.where(hit, 0, chance), np.where(hit, chance, _ONE - chance), _ONE)
+        state.choose(hit, chance)
         settle(every)
         missed = np.flatnonzero(~hit)
         state.narrow(missed, model.upto[row[missed]], model.counts[row[missed]], model.total)
@@ -199,8 +223,8 @@ def decode_block(block: bytes) -> np.ndarray:
     model = _Model(n_names, lanes) if n else None
     for step in range(steps):
         candidate, chance = model.predict()
-        hit = offset // (state.range // _ONE) < chance
-        offset -= state.narrow(every, np.where(hit, 0, chance), np.where(hit, chance, _ONE - chance), _ONE)
+        hit = offset < (state.range >> 16) * chance
+        offset -= state.choose(hit, chance)
         settle(every)
         missed = np.flatnonzero(~hit)
         value = np.clip(offset[missed] // (state.range[missed] // model.total), 0, model.total - 1)

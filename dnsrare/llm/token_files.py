@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsrare.llm.id_codec import decode_block, encode_block
+from dnsrare.llm.token_pieces import PieceTokenizer, spaced_pieces
 from dnsrare.llm.wordhash import text_slices
 from dnsrare.session import scratch_path
 from dnsrare.tables import read_table
@@ -28,83 +28,19 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 # A block is closed when it has this many ids; a longer document is one block.
 BLOCK_IDS = 1 << 20
-# Words whose ids a Python worker remembers.
-_REMEMBERED = 400_000
-_LONE_MARKS = (".", ",")
 # What every special token begins with.
 _SPECIAL = "<|"
-# Byte-level vocabularies write the bytes of control characters, spaces and some others as letters from U+0100 on.
-_WRITTEN_AS_IS = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _WRITTEN_AS_IS)}
 _FILE_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<long>, ids binary"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, word by word.
+def folded_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of texts in small letters, and the number of pieces up to each text's end.
 
-    The tokenizer cuts texts at white space before anything else, so a text's
-    ids are those of its words, end to end; each distinct word is encoded once.
+    The tokenizer folds case itself, but only after it has matched special
+    tokens, so pieces that may hold one stay as they are.
     """
-
-    def __init__(self, data: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(data)
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-        self.marks = {mark: np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in _LONE_MARKS}
-
-    def _encode(self, words: list[str]) -> None:
-        """Remember the ids of new words.
-
-        A word of small Latin letters alone is one piece for the tokenizer's
-        model, which takes it directly; a mark after a letter is a piece of its
-        own.  All other words go through the whole tokenizer.
-        """
-        known, others = self.known, []
-        for word in words:
-            stem, mark = (word[:-1], word[-1]) if word[-1:] in _LONE_MARKS and word[-2:-1].isalpha() else (word, "")
-            if stem not in known:
-                if stem.isalpha() and max(stem) < "\u0180" and stem == stem.lower() and is_normalized("NFC", stem):
-                    letters = stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                    known[stem] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-                else:
-                    others.append(word)
-                    continue
-            if mark:
-                known[word] = known[stem] + self.marks[mark]
-        for at in range(0, len(others), 1000):
-            some = others[at:at + 1000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, end to end and with the end id after every text, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-        # Special tokens are matched before the tokenizer folds case, so words that may hold one stay as they are.
-        words = split.flatten()
-        coded = pc.if_else(pc.match_substring(words, _SPECIAL), words, pc.ascii_lower(words)).dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > _REMEMBERED:
-            new, self.known = words, {}
-        self._encode(new)
-        pieces = [self.known[w] for w in words]
-        size = np.array([len(p) // 4 for p in pieces] or [0], np.int64)
-        first = np.cumsum(size) - size
-        pool = np.frombuffer(b"".join(pieces), "<u4")
-        # Every text is its words and the end id; lay the pieces out in that order.
-        which = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        offsets = np.asarray(split.offsets.to_numpy(), np.int64)
-        offsets = offsets - offsets[0]
-        ends = offsets[1:]
-        which = np.insert(which, ends, len(words))
-        pool, first, size = np.append(pool, np.uint32(END_ID)), np.append(first[:len(words)], len(pool)), np.append(size[:len(words)], 1)
-        count = size[which]
-        begin = np.cumsum(count) - count
-        ids = pool[np.arange(int(count.sum())) + np.repeat(first[which] - begin, count)]
-        upto = np.concatenate(([0], np.cumsum(count)))
-        return ids, np.diff(upto[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))])
+    pieces, ends = spaced_pieces(texts)
+    return pc.if_else(pc.match_substring(pieces, _SPECIAL), pieces, pc.ascii_lower(pieces)), ends
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
@@ -123,8 +59,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         part, block = TaskContext.get().partitionId(), 0
         kept = shared.value
         if "tokenizer" not in kept:
-            kept["tokenizer"] = WordTokenizer(kept["definition"])
-        tokenize = kept["tokenizer"]
+            kept["tokenizer"] = PieceTokenizer(kept["definition"])
+        tokenizer = kept["tokenizer"]
         doc_ids, lengths, ids, waiting = [], [], [], 0
 
         def row():
@@ -136,7 +72,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
                             ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())])
         for batch in batches:
             for piece in text_slices(batch):
-                found, sizes = tokenize(piece.column("text"))
+                found, sizes = tokenizer.texts(*folded_pieces(piece.column("text")), END_ID)
                 doc_ids += piece.column("doc_id").to_pylist()
                 lengths += sizes.tolist()
                 ids.append(found)

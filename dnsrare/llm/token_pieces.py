@@ -81,11 +81,12 @@ class PieceTokenizer:
             self.recent, self.older = {}, recent
         return found
 
-    def texts(self, pieces: pa.DictionaryArray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def texts(self, pieces: pa.Array, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, end to end and with ``end_id`` after every text, and the number of ids of each text.
 
         ``ends`` counts the pieces up to the end of every text.
         """
+        pieces = pieces.dictionary_encode()
         known = self.ids_of(pieces.dictionary.to_pylist())
         size = np.array([len(p) // 4 for p in known] + [1], np.int64)
         first = np.cumsum(size) - size
@@ -97,10 +98,10 @@ class PieceTokenizer:
         return ids, np.diff(upto[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))])
 
 
-def spaced_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def spaced_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut where no token reaches across, and the number of pieces up to each text's end.
 
-    Byte-level tokenizers that keep white space put a space in front of the
+    Tokenizers either drop white space or put a space in front of the
     word after it, and never join a word with the white space or the stop behind
     it, nor a single line break with the letter that follows.
     """
@@ -108,7 +109,7 @@ def spaced_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     base, size = int(offsets[0]), int(offsets[-1] - offsets[0])
     if not size:
-        return pa.array([], pa.large_string()).dictionary_encode(), np.zeros(len(texts), np.int64)
+        return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8, size, base)
     offsets = offsets - base
     cut = np.zeros(size + 1, bool)
@@ -123,4 +124,4 @@ def spaced_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     cut[offsets] = True
     edges = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
-    return pieces.dictionary_encode(), np.searchsorted(edges, offsets[1:])
+    return pieces, np.searchsorted(edges, offsets[1:])
