@@ -23,6 +23,7 @@ from dnsrare.operators.scoring import rank_by_score, score_records, score_thresh
 from dnsrare.plans.model import DnsModel, TrainingRun, train_dns_model
 from dnsrare.schema import MODEL_COLUMNS
 from dnsrare.sinks.files import write_quarantine, write_scores_csv, write_single_report
+from dnsrare.sources.dns_records import require_dns_schema
 
 
 # Columns kept beside dns_score for every scored record.
@@ -63,10 +64,14 @@ def suspicious_connects(records: DataFrame, feedback: DataFrame | None, top_doma
                         check_empty: bool = True) -> AnalysisResult:
     """Run the whole analysis on raw DNS records.
 
+    Records that do not fit the DNS record schema, in which every column is a
+    string, stop the run before any work with all problems listed.
+
     With ``out_dir`` the run publishes ``scores/`` (headerless CSV, least
     likely first, overwritten), ``invalid_records/`` and ``corrupt_records/``
     (JSON, only when there are such rows) and returns their counts.
     """
+    require_dns_schema(records)
     if check_empty and records.isEmpty():
         raise EmptyInputError("no DNS records to analyse")
     clean = clean_records(records).persist(StorageLevel.MEMORY_AND_DISK)

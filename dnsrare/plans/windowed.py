@@ -14,7 +14,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from dnsrare.config import AnalysisConfig
@@ -25,7 +25,7 @@ from dnsrare.operators.lda import topic_product
 from dnsrare.operators.quality import fill_defaults, is_corrupt, is_valid
 from dnsrare.plans.many_models import model_key, topics_by_model, words_by_model
 from dnsrare.schema import CLEAN_COLUMNS, MODEL_COLUMNS
-from dnsrare.sinks.writeback import write_back
+from dnsrare.sinks.writeback import merge_scores
 from dnsrare.sources.capture import flatten_columns
 
 WINDOW_MS = 30 * 60 * 1000
@@ -37,6 +37,16 @@ def window_end(ts_ms: Column) -> Column:
     return ((F.floor((ts_ms - 1) / WINDOW_MS) + 1) * WINDOW_MS).cast("long")
 
 
+def window_day(ts_ms: Column) -> Column:
+    """UTC day whose 48 windows hold an indexing time in ms."""
+    return F.date_from_unix_date(F.floor((window_end(ts_ms) - 1) / DAY_MS).cast("int"))
+
+
+def _replace(rows: DataFrame, *by: str) -> DataFrameWriter:
+    """A writer that replaces the partitions ``rows`` has and leaves all others."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+
+
 def window_records(hits: DataFrame) -> DataFrame:
     """Flat records of hits that have a query name, with their window end."""
     dated = F.col("_source.timestamp").isNotNull()
@@ -92,11 +102,12 @@ def score_windows(hits: DataFrame, feedback: DataFrame | None, top_domains: Data
     if out_dir is not None:
         result = result.persist(StorageLevel.MEMORY_AND_DISK)
         invalid = records.filter(~is_valid()).select("window_ms", *CLEAN_COLUMNS)
-        invalid.write.mode("overwrite").partitionBy("window_ms").json(os.path.join(out_dir, "invalid_records"))
+        _replace(invalid, "window_ms").json(os.path.join(out_dir, "invalid_records"))
         corrupt = clean.filter(is_corrupt()).select("window_ms", "id", F.lit(-1.0).alias("dns_score"))
-        corrupt.write.mode("overwrite").partitionBy("window_ms").json(os.path.join(out_dir, "corrupt_records"))
+        _replace(corrupt, "window_ms").json(os.path.join(out_dir, "corrupt_records"))
         keyed_scores = result.select(F.col("_index").alias("index"), F.col("_id").alias("id"), "dns_score")
-        write_back(hits, keyed_scores, os.path.join(out_dir, "capture_scored"))
+        documents = merge_scores(hits, keyed_scores).withColumn("day", window_day(F.col("_source.timestamp")))
+        _replace(documents, "day", "_index").parquet(os.path.join(out_dir, "capture_scored"))
     return result
 
 
@@ -108,15 +119,13 @@ def replay_windows(capture: DataFrame, feedback: DataFrame | None, top_domains:
     A day holds the 48 windows that end after its midnight, up to and with the
     next one; ``days`` is all days when absent.  Scores are kept by day under
     ``out_dir/scores``: replayed days replace their earlier scores, other days
-    stay.  Quarantined rows and the updated capture documents go to ``out_dir``
-    too.  Returns (_index, _id, window_end, dns_score) of the replayed days.
+    stay.  Quarantined rows and the updated capture documents are kept in the
+    same way, by window and by day.  Returns (_index, _id, window_end, dns_score) of the replayed days.
     """
-    day = F.date_from_unix_date(F.floor((window_end(F.col("_source.timestamp")) - 1) / DAY_MS).cast("int"))
     hits = capture.filter(F.col("_source.timestamp").isNotNull())
     if days is not None:
-        hits = hits.filter(day.isin(*days))
+        hits = hits.filter(window_day(F.col("_source.timestamp")).isin(*days))
     path = os.path.join(out_dir, "scores")
     scores = score_windows(hits, feedback, top_domains, config, out_dir=out_dir)
-    scores.withColumn("day", F.to_date(F.col("window_end") - F.expr("INTERVAL 1 SECOND"))).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    _replace(scores.withColumn("day", F.to_date(F.col("window_end") - F.expr("INTERVAL 1 SECOND"))), "day").parquet(path)
     return scores

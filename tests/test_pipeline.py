@@ -7,6 +7,7 @@ from dnsrare.operators.domains import popular_domains
 from dnsrare.plans.analysis import EmptyInputError, suspicious_connects
 from dnsrare.plans.model import DnsModel
 from dnsrare.schema import DNS_RECORD_SCHEMA, FEEDBACK_SCHEMA
+from dnsrare.sources.dns_records import SchemaError
 
 
 def record(rid, name, frame_len, qtype, rcode, client="10.0.0.1"):
@@ -84,3 +85,9 @@ def test_saved_model_scores_later_rows_without_refit(spark, ten_rows, top, tmp_p
     got = {r["id"]: r["dns_score"] for r in model.score(later, popular_domains(top)).collect()}
     assert got["same"] == pytest.approx(0.9)
     assert got["late"] == 0.0 and got["stranger"] == 0.0
+
+
+def test_mistyped_table_stops_the_analysis(ten_rows, top):
+    wrong = ten_rows.withColumn("frame_len", ten_rows.frame_len.cast("int")).drop("dns_a")
+    with pytest.raises(SchemaError, match=r"frame_len \(type\), dns_a \(missing\)"):
+        suspicious_connects(wrong, None, top, CONFIG)

@@ -27,13 +27,24 @@ def test_joint_window_fit_equals_single_window_run(spark, data_root, tmp_path):
     assert mine == theirs
 
 
+def read(spark, folder):
+    reader = spark.read.parquet if folder.endswith("scored") else spark.read.json
+    return sorted(r[0] for r in reader(folder).select(F.to_json(F.struct("*"))).collect())
+
+
 def test_replayed_days_replace_their_scores_only(spark, data_root, tmp_path):
     first, second = datetime.date(2026, 3, 3), datetime.date(2026, 3, 4)
     hour = F.pmod(F.floor(F.col("_source.timestamp") / 3600000), F.lit(24))
     cap = read_table(spark, os.path.join(data_root, "sf0.001"), "dns_capture").filter(hour == 9)
+    # Made up: a quarter of the hits lose their client, so that every day has invalid records.
+    client = F.when(F.crc32("_id") % 4 > 0, F.col("_source.layers.ip.ip_ip_src"))
+    cap = cap.withColumn("_source", F.col("_source").withField("layers.ip.ip_ip_src", client))
     config = AnalysisConfig(topic_count=2, max_iterations=1)
     both = sorted(map(tuple, replay_windows(cap, None, None, str(tmp_path), [first, second], config).collect()))
+    folders = [str(tmp_path / name) for name in ("capture_scored", "invalid_records")]
+    before = [read(spark, folder) for folder in folders]
     one = sorted(map(tuple, replay_windows(cap, None, None, str(tmp_path), [second], config).collect()))
     assert one and one == [r for r in both if r[2].date() == second] and len(one) < len(both)
     kept = spark.read.parquet(str(tmp_path / "scores")).select("_index", "_id", "window_end", "dns_score")
     assert sorted(map(tuple, kept.collect())) == both
+    assert all(before) and [read(spark, folder) for folder in folders] == before
