@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dnsrare.llm.token_pieces import PieceTokenizer, spaced_pieces
 from dnsrare.llm.wordhash import text_slices
+from dnsrare.operators.joins import broadcast_if_small
 from dnsrare.session import scratch_path
 from dnsrare.tables import read_table
 
@@ -233,8 +234,10 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE) -> Da
     pieces = spark.read.parquet(path)
     in_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(size + 1, np.int64)
-    for row in in_part.groupBy("length").agg(F.sum("n").alias("n")).collect():
+    groups = 0
+    for row in in_part.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("parts")).collect():
         counts[row.length] = row.n
+        groups += row.parts
     slots = spark.sparkContext.broadcast(_slots(plan_sequences(counts), size))
 
     def place(batches):
@@ -255,7 +258,8 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE) -> Da
 
     # A rank counts the pieces of equal length in earlier parts, and before it in its own.
     before = in_part.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).drop("n")
-    ranked = pieces.join(before, ["part", "length"]).select(
+    # A table this small goes to the pieces, so that their ids need no shuffle.
+    ranked = pieces.join(broadcast_if_small(before, groups, 32), ["part", "length"]).select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), "doc_tokens", (F.col("before") + F.col("nth")).alias("rank"), "ids")
     return ranked.mapInArrow(
         place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
