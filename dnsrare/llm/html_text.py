@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 
 from dnsrare.tables import read_table
 
+# Attributes up to a tag's end.  A quote only opens a value right after "=".  No part gives back what
+# it took, and an unclosed quote or tag reaches to the end of the page, so any page is read in linear time.
+_ATTRIBUTES = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+)|["'])*+"""
 _ITEM = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|select|button|object|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>"
+    r"|<(script|style|noscript|template|textarea|svg|iframe|select|button|object|title)\b" + _ATTRIBUTES
+    + r"(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)(" + _ATTRIBUTES + r")(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
     r"|[^<]+|<", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]++)))?""")
 _NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
 
 # Elements that end a run of running text; others stand inside a line.
@@ -53,6 +57,8 @@ _NO_CLOSE = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
              "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 # What one page may add at most to the weight of one kind of item.
 _PRIOR = 1.0
+# In a marked main text every word weighs at least the first, and a tag the second: no markup parts it.
+_MARKED_WORD, _MARKED_TAG = 1.0, -1e-6
 
 
 @lru_cache(10_000)
@@ -62,12 +68,18 @@ def names_outside(name: str) -> bool:
     return bool(parts & OUTSIDE_NAMES) and not parts & LAYOUT_NAMES
 
 
-def read_attributes(attributes: str) -> tuple[bool, bool]:
-    """Whether a tag's attributes hide its element, and whether they name it as outside the main text."""
+def read_attributes(attributes: str, main: bool = False) -> tuple[bool, bool]:
+    """Whether a tag's attributes hide its element, and whether they name it as outside the main text.
+
+    Inside a marked main text only a class or role that is such a name as a whole
+    counts: ids there are often made from headings, as in ``id="related-work"``.
+    """
     hidden = named = False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
+        if main and name in ("class", "role"):
+            named = named or not OUTSIDE_NAMES.isdisjoint(value.lower().split())
+        elif not main and name in ("class", "id", "role"):
             named = named or any(map(names_outside, value.split()))
         elif name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true":
             hidden = True
@@ -76,27 +88,43 @@ def read_attributes(attributes: str) -> tuple[bool, bool]:
     return hidden, named
 
 
-def _close(stack: list[tuple], tag: str) -> None:
-    """Take the innermost element of that name, and all in it, off the stack."""
-    for depth in range(len(stack) - 1, -1, -1):
-        if stack[depth][0] == tag:
-            del stack[depth:]
-            break
+class OpenElements(list):
+    """The elements around the present place, outermost first, as tuples that start with their name."""
+
+    def __init__(self):
+        super().__init__()
+        self.names = Counter()
+
+    def open(self, element: tuple) -> None:
+        self.append(element)
+        self.names[element[0]] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost element of that name and all in it; nothing if none is open."""
+        while self.names[tag]:
+            name = self.pop()[0]
+            self.names[name] -= 1
+            if name == tag:
+                break
+
+    def close_before(self, tag: str) -> None:
+        """End the elements that the start of ``tag`` ends, as a list item ends the one before it."""
+        while self and self[-1][0] in _NO_CLOSE.get(tag, ()):
+            self.names[self.pop()[0]] -= 1
 
 
 def _around_main(page: str) -> set[int]:
     """Where the tags of the first marked main text and of the elements around it begin."""
-    stack: list[tuple[str, int]] = []
+    stack = OpenElements()  # name, where its tag begins
     for item in _ITEM.finditer(page) if _MAIN_TAG.search(page) else ():
         tag = (item[3] or "").lower()
         if item[2]:
-            _close(stack, tag)
+            stack.close(tag)
         elif tag in MAIN:
             return {item.start(), *(at for _, at in stack)}
         elif tag and tag not in EMPTY and not item[4].endswith("/"):
-            while stack and stack[-1][0] in _NO_CLOSE.get(tag, ()):
-                stack.pop()
-            stack.append((tag, item.start()))
+            stack.close_before(tag)
+            stack.open((tag, item.start()))
     return set()
 
 
@@ -110,7 +138,7 @@ def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     outside by their names; further articles may be, as readers' comments are.
     """
     around_main = None
-    stack: list[tuple[str, str, bool, bool]] = []  # name, kind of its text, outside, main
+    stack = OpenElements()  # name, kind of its text, outside, main
     for item in _ITEM.finditer(page):
         raw, closes, tag = item[0], item[2], item[3]
         name, around, outside, main = stack[-1] if stack else ("", "text", False, False)
@@ -120,12 +148,11 @@ def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             piece = f"<{kind}>", "\n" if tag in BLOCKS else ""
             if closes:
                 yield *piece, outside, main
-                _close(stack, tag)
+                stack.close(tag)
             elif tag not in EMPTY and not item[4].endswith("/"):
-                while stack and stack[-1][0] in _NO_CLOSE.get(tag, ()):
-                    stack.pop()
+                stack.close_before(tag)
                 _, around, outside, main = stack[-1] if stack else ("", "text", False, False)
-                hidden, named = read_attributes(item[4]) if item[4] else (False, False)
+                hidden, named = read_attributes(item[4], main) if item[4] else (False, False)
                 if named:
                     around_main = _around_main(page) if around_main is None else around_main
                     named = tag != "main" and item.start() not in around_main
@@ -134,13 +161,13 @@ def page_items(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 if shut or tag in BLOCKS:
                     around = f"in {'boilerplate' if shut or outside else kind}"
                 yield *piece, outside or shut, main
-                stack.append((tag, around, outside or shut, main or tag in MAIN))
+                stack.open((tag, around, outside or shut, main or tag in MAIN))
             else:
                 yield *piece, outside, main
         elif item[1]:
             yield f"<{item[1].lower()}>", "", outside, main
         elif raw[0] != "<" or raw == "<":
-            yield around, raw, outside, main
+            yield around, html.unescape(raw), outside, main
 
 
 def count_items(page: str) -> tuple[Counter, Counter]:
@@ -184,7 +211,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
     Elements that never hold main text are left out of the run, so their length
     does not part the text around them.  On a page that marks its main text they
-    do so outside the mark.
+    do so outside the mark, and nothing inside the mark parts the text.
     """
     items = list(page_items(page))
     marked = any(main for *_, main in items)
@@ -193,7 +220,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if outside and (main or not marked):
             continue
         if kind[0] == "<":
-            total += weights.get(kind, -0.5)
+            total += _MARKED_TAG if main else weights.get(kind, -0.5)
+        elif main:
+            total += len(text.split()) * max(_MARKED_WORD, weights.get(kind, _MARKED_WORD))
         else:
             total += len(text.split()) * (weights.get(kind, 1.0) if not outside else min(-1.0, weights.get(kind, -1.0)))
         if total <= 0:
@@ -201,7 +230,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         elif total > best:
             best, best_run = total, (start, at + 1)
     kept = (text for kind, text, outside, _ in items[slice(*best_run)] if kind[0] == "<" or not outside)
-    return " ".join(html.unescape("".join(kept)).split())
+    return " ".join("".join(kept).split())
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token files, chat format, page text and toxicity on small tables with odd rows."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dnsrare.llm.chat_format import format_conversations, read_turns, trained_texts, turn_records, unknown_layouts
-from dnsrare.llm.html_text import extract_text, fit_weights
+from dnsrare.llm.html_text import extract_text, fit_weights, main_text
 from dnsrare.llm.id_codec import BlockError, decode_block, encode_block
 from dnsrare.llm.token_files import TOKENIZER_FILE, tokenized
 from dnsrare.llm.toxicity import fit_toxicity, held_out, score_toxicity
@@ -111,6 +112,28 @@ def test_layout_names_do_not_hide_an_article(spark):
     assert got == [" ".join(["Head", *["word"] * 20])] * len(shown) + [""] * len(left_out)
 
 
+def test_nothing_but_boxes_is_cut_from_a_marked_article(spark):
+    # Made-up pages: headings' ids, words beside paragraphs, and odd markup.
+    words = "word " * 30
+    inside = {
+        '<section id="related-work"><h2 id="cookies">Two</h2><p>three</p></section><div id="form-validation">four</div>': "Two three four",
+        "<div>a tail of just six words</div>": "a tail of just six words",
+        "<table><tr><td></td><td></td><td></td><td><i></i>cell</td></tr></table>": "cell",
+        "<p title=it's>plain</p><p class='x' title=\"a>b\">quoted</p>": "plain quoted",
+        "R&<b>amp;</b>D &amp;amp; &eacute;": "R&amp;D &amp; \u00e9",
+        '<div class="ad">buy</div><div class="Comments list">nice</div><div role="search">find</div>rest': "rest",
+    }
+    got = _page_texts(spark, [f"<body><article><p>{words}</p>{extra}</article><footer>all</footer></body>" for extra in inside])
+    assert got == [f"{words}{text}" for text in inside.values()]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="', "<!", "<script ", "</b>", "<div>", "<div></b>", "&", "<p class=x"])
+def test_malformed_pages_take_linear_time(part):
+    began = time.process_time()
+    main_text("<article>words of it " + part * (1_000_000 // len(part)), {})
+    assert time.process_time() - began < 10
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Stand-ins for insults and prose.
     rng = np.random.default_rng(3)
