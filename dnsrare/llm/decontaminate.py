@@ -1,15 +1,18 @@
 """Find training documents that hold benchmark items, also edited ones.
 
-Every word n-gram of an item serves as a seed, however common it is, so a copy
-is found by whichever n-grams its edits left.  Where a document has a seed, the
-passage around it is aligned with the item word by word (Smith-Waterman), which
-scores copies with changed, added and missing words.  Most chance hits are
-refuted before that, as their passages hold too few of the item's words.
+The documents' n-grams are counted first, but only those that an item has.  In
+every stretch of an item, its rarest n-grams among those that some document
+holds serve as seeds: common phrases find no passages by chance, n-grams found
+nowhere waste no place, and an edited copy still has a seed wherever its edits
+leave some words in a row.  Where a document has a seed, the passage around it
+is aligned with the item word by word (Smith-Waterman), which scores copies with
+changed, added and missing words.  Most chance hits are refuted before that, as
+their passages hold too few of the item's words.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,11 @@ from dnsrare.session import materialize
 from dnsrare.tables import read_table
 
 SEED_WORDS = 3
+# Of this many n-grams in a row, the rarest is a seed ...
+STRETCH = 8
+# ... and so are those at most this many times as frequent.  Copies of an item raise the counts of the
+# n-grams they share, so another copy with other edits must not lose its seeds to slightly rarer ones.
+AS_RARE = 4
 # An item is found where its aligned words, less half a word for each word
 # changed, added or missing, make up this share of it.
 LEAST_SHARE = 0.5
@@ -29,8 +37,9 @@ _MATCH, _CHANGE, _GAP = 1.0, -0.5, -0.5
 # The benchmark is searched in blocks of about this many characters, which
 # bounds what is sent to every executor.
 BLOCK_CHARS = 8_000_000
-# Alignments done at once.
+# Alignments done at once: at most so many, and at most so many words side by side, which bounds memory.
 _BATCH = 512
+_BATCH_WORDS = 2_000_000
 # An item's words are noted as bits in a row of this many bytes, a power of two.
 _NOTED = 64
 
@@ -65,6 +74,20 @@ class Items:
         np.bitwise_or.at(noted, (words.text_of(), _byte(words.hashes)), _bit(words.hashes))
         return Items(table["item_id"].to_pylist(), words, grams[order], item[order], (at - words.first[item])[order], noted)
 
+    def with_rare_seeds(self, grams: np.ndarray, counts: np.ndarray) -> Items:
+        """The same items with only their rare n-grams; ``grams``, in order, are those that documents hold."""
+        if not len(grams):
+            return replace(self, grams=self.grams[:0], item=self.item[:0], place=self.place[:0])
+        at = np.minimum(np.searchsorted(grams, self.grams), len(grams) - 1)
+        held = np.flatnonzero(grams[at] == self.grams)
+        count, stretch = counts[at[held]], self.place[held] // STRETCH
+        order = np.lexsort((stretch, self.item[held]))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(self.item[held][order]) != 0) | (np.diff(stretch[order]) != 0)
+        least = np.minimum.reduceat(count[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+        seeds = np.sort(held[order[count[order] <= AS_RARE * least]])
+        return replace(self, grams=self.grams[seeds], item=self.item[seeds], place=self.place[seeds])
+
     def matches(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (index into ``grams``, index into the items' n-grams) with equal hashes."""
         first = np.searchsorted(self.grams, grams)
@@ -134,8 +157,16 @@ def find_passages(words: Words, items: Items) -> dict[str, np.ndarray]:
         wide = np.arange(size.max())
         return np.where(wide < size[:, None], hashes[np.minimum(begin[:, None] + wide, len(hashes) - 1)], np.uint64(0))
 
+    widest = np.maximum(end - start, length)
+
     def batches(chosen):
-        return (chosen[i:i + _BATCH] for i in range(0, len(chosen), _BATCH))
+        at = 0
+        while at < len(chosen):
+            size = _BATCH
+            while size > 1 and size * widest[chosen[at:at + size]].max() > _BATCH_WORDS:
+                size //= 2
+            yield chosen[at:at + size]
+            at += size
 
     for some in batches(by_size):
         score[some] = most_score(rows(words.hashes, start[some], end[some] - start[some]), items.noted[item[some]])
@@ -171,11 +202,37 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         chosen = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         items = Items.of(chosen.select(F.col("item_id").cast("long").alias("item_id"), "text").toArrow())
+        if len(items.grams):
+            items = items.with_rare_seeds(*count_grams(docs, np.unique(items.grams)))
         if len(items.grams):
             result = result.unionByName(_search(docs, items, schema))
     return result
 
 
+def count_grams(docs: DataFrame, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``grams`` that any document holds, in order, and how often all documents hold each.
+
+    ``grams`` are distinct and in order.  Each task counts by itself, so at most one
+    row for each of them leaves a task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(grams)
+
+    def counted(batches):
+        wanted = shared.value
+        counts = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            for piece in text_slices(batch):
+                _, found = split_words(piece.column("text"), lower=True, bare=True).windows(SEED_WORDS)
+                at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
+                at, n = np.unique(at[wanted[at] == found], return_counts=True)
+                counts[at] += n
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["at", "n"])
+
+    total = docs.mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow().sort_by("at")
+    return grams[total["at"].to_numpy()], total["n"].to_numpy()
+
+
 def _search(docs: DataFrame, items: Items, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 

@@ -4,10 +4,12 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dnsrare.llm.decontaminate import find_contaminated, without_contaminated
+from dnsrare.llm.decontaminate import Items, find_contaminated, without_contaminated
 from dnsrare.llm.licences import KNOWN, TERMS, TEXTS, find_licences, licence_digests
 from dnsrare.llm.mixing import mix_sources, mixed_documents
 from dnsrare.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -179,6 +181,46 @@ def test_edited_and_partial_copies_are_found_by_what_is_left(spark):
     assert got == pytest.approx({(0, 0): 0.7125, (1, 1): 0.5, (2, 2): 1.0, (3, 2): 0.7125} | {(i, 3): 0.5 for i in range(4, 34)})
 
 
+def _aligned(text, item):
+    """Best local alignment by the plain table: 1 for a match, -1/2 for a change or a gap."""
+    above, best = [0.0] * (len(text) + 1), 0.0
+    for word in item:
+        row = [0.0]
+        for j, other in enumerate(text):
+            row.append(max(0.0, above[j] + (1 if word == other else -0.5), above[j + 1] - 0.5, row[j] - 0.5))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_contaminated_documents_equal_brute_force_alignment(spark):
+    rng = random.Random(4)
+    # Frequent words are far more frequent than others, as in prose, so phrases recur by chance.
+    prose = lambda k: [f"w{int(1.02 ** rng.uniform(0, 400))}" for _ in range(k)]
+    items, texts = [prose(rng.randint(8, 40)) for _ in range(60)], []
+    for i in range(150):
+        words = prose(rng.randint(0, 120))
+        if i % 3 == 0:
+            copy = [w for w in items[rng.randrange(60)] if rng.random() > 0.05]
+            for _ in range(len(copy) // 10):
+                copy[rng.randrange(len(copy))] = "edited"
+            words[len(words) // 2:len(words) // 2] = copy
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    want = {(i, k): _aligned(t, item) / len(item) for i, t in enumerate(texts) for k, item in enumerate(items)}
+    got = {(r.doc_id, r.item_id): r.share for r in find_contaminated(docs, table).collect()}
+    assert got == pytest.approx({pair: share for pair, share in want.items() if share >= 0.5}) and len(got) >= 50
+
+
+def test_common_phrases_are_no_seeds():
+    items = Items.of(pa.table({"item_id": [1], "text": ["a b c d e f g h i j k l"]}))
+    grams = np.sort(items.grams)
+    counts = np.where(grams == items.grams[items.place == 3], 1, np.where(grams == items.grams[items.place == 9], 7, 50))
+    kept = items.with_rare_seeds(grams, counts)
+    assert sorted(kept.place) == [3, 9]
+    assert not len(items.with_rare_seeds(grams[:0], counts[:0]).grams)
+
+
 def test_licences_in_canonical_form(spark):
     mit = KNOWN[0][1]
     table = spark.createDataFrame(
