@@ -106,8 +106,10 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = M
                 error_probability: float = ERROR_PROBABILITY) -> DataFrame:
     """One row (stratum, cutoff) for every stratum with a proven cutoff.
 
-    ``measured`` has doc_id, stratum, failed and junk; ``labels`` has doc_id
-    and quality (1 good, 0 bad; others are ignored).  Of the proven cutoffs
+    ``measured`` has doc_id, stratum, failed, junk and content, a hash of the
+    text; ``labels`` has doc_id and quality (1 good, 0 bad; others are ignored).
+    Copies of a text are no independent trials, so each text counts once in its
+    stratum, as good if any of its copies is labelled good.  Of the proven cutoffs
     the one is taken that best separates bad from good labelled documents;
     among equals, the one that rejects least.  A stratum with too few good
     labels for any proof has no row, and nothing is rejected there.
@@ -115,6 +117,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = M
     known = (
         measured.filter(~F.col("failed"))
         .join(labels.filter("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
+        .groupBy("stratum", "content").agg(F.max("quality").alias("quality"), F.max("junk").alias("junk"))
         .withColumn("level", F.floor(F.least(F.col("junk"), F.lit(2.0)) * 1000)))
     by_level = known.groupBy("stratum", "level").agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
@@ -133,9 +136,10 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = M
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """doc_id, stratum (the language; null is one of its own), counts, failed and junk."""
+    """doc_id, stratum (the language; null is one of its own), content (a hash of the text), counts, failed and junk."""
     return (
-        docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), text_counts(F.col("text")).alias("counts"))
+        docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"),
+                    F.xxhash64("text").alias("content"), text_counts(F.col("text")).alias("counts"))
         .select("*", base_failed(F.col("counts")).alias("failed"), junk_level(F.col("counts")).alias("junk")))
 
 

@@ -185,14 +185,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     """Train on about ``per_class`` labelled documents of each class, chosen by a hash of their id.
 
     Labels other than 0 and 1, and those of held-out documents, are not used.
-    Only the word hashes of the sample reach the driver.
+    Only the word hashes of the sample reach the driver.  Where a class has no
+    labelled document, toxic texts can't be told from others, and none is predicted.
     """
     usable = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     sizes = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    # Among 2**40 places a share is never rounded to nothing, however many labels there are.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
     chosen = F.lit(False)
     for label, size in sizes.items():
-        chosen = chosen | ((F.col("toxic") == label) & (place < int(min(1.0, per_class / size) * 1_000_000)))
+        chosen = chosen | ((F.col("toxic") == label) & (place < int(min(1.0, per_class / size) * 2**40)))
     # Bounded by per_class, so it can be sent to every executor.
     sample = F.broadcast(usable.filter(chosen).select("doc_id", "toxic"))
 
@@ -207,7 +209,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sample, "doc_id").select("doc_id", "toxic", "text").mapInArrow(
         hashed, "doc_id long, toxic int, words binary").toArrow().sort_by([("doc_id", "ascending")])
     texts = [np.frombuffer(w.as_py(), np.uint64) for w in rows["words"]]
-    return train(texts, rows["toxic"].to_numpy().astype(float))
+    toxic = rows["toxic"].to_numpy().astype(float)
+    model = train(texts, toxic)
+    if len(np.unique(toxic)) < 2:
+        model.thresholds[:] = np.inf
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -143,10 +143,14 @@ def test_quality_counts_and_verdicts(spark, rows, docs):
                                        len(lines) - len(set(lines)), len(covered))
     # Good prose and symbol junk, invented here; a stratum with few labels rejects nothing.
     prose = " ".join(f"word{i}" for i in range(30))
-    table = [(i, prose if i % 4 else prose.replace(" ", " ## "), "en" if i < 800 else "xx", "s", 0, "") for i in range(820)]
+    text = lambda i: f"{prose if i % 4 else prose.replace(' ', ' ## ')} n{i}"
+    table = [(i, text(i), "en" if i < 800 else "xx", "s", 0, "") for i in range(820)]
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(820)] + [(5000, None)], "doc_id long, quality int")
     kept = keep_good(spark.createDataFrame(table, SCHEMA), labels)
     assert {r.doc_id for r in kept.collect()} == {i for i in range(820) if i % 4 or i >= 800}
+    # Many copies of a few texts prove no cutoff.
+    copies = spark.createDataFrame([(i, text(i % 8), "en", "s", 0, "") for i in range(800)], SCHEMA)
+    assert keep_good(copies, labels).count() == 800
     assert keep_good(docs.limit(0), labels).count() == 0
     none = spark.createDataFrame([], "stratum string, cutoff double")
     assert judge(measure(docs), none).filter("kept = failed").count() == 0

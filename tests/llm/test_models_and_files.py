@@ -144,3 +144,7 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(scores) == 902 and all(0 <= r.score <= 1 for r in scores)
     held = [r for r in scores if r.held and r.doc_id < 900]
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 == 0) for r in held]) > 0.95
+    for known in (labels.limit(0), labels.filter("toxic = 0"), labels.filter("toxic = 1")):
+        scores = score_toxicity(docs, fit_toxicity(docs, known))
+        assert scores.filter("score BETWEEN 0 AND 0.499").count() == 902
+    assert score_toxicity(docs.limit(0), fit_toxicity(docs.limit(0), labels)).count() == 0
