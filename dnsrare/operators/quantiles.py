@@ -16,6 +16,12 @@ is distributed:
    bounded table), turn them into offsets and add them back with a
    broadcast join of that small table.
 
+Quantiles need no running sum over all values.  A first pass keeps a mergeable
+sketch per group, which tells within about 0.1% where each level lies.  The
+second pass counts exactly, but keeps values apart only inside the narrow
+brackets around the levels; all others collapse into one sum per gap before the
+shuffle.  Should an answer lie outside its bracket, the brackets are widened.
+
 Levels are compared as exact fractions (``cum * den >= total * num``) over
 integer weights, so 0.3 really means 3/10 and no rounding can move a cut.
 """
@@ -27,7 +33,8 @@ from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +42,11 @@ from dnsrare.operators.joins import broadcast_if_small
 from dnsrare.session import checkpoint_dir, materialize
 
 INF = float("inf")
+# Size of a sketch, for ranks within about 0.04%, and how many of its quantiles are read.
+SKETCH_SIZE = 8000
+SKETCH_READS = 5000
+# Share of weight on either side of a level that its bracket holds; the last one holds everything.
+BRACKET_MARGINS = (0.002, 0.02, 1.0)
 
 
 @dataclass
@@ -169,15 +181,102 @@ def quantiles_from_prefix(ps: PrefixSums, levels: Mapping[str, Sequence]) -> dic
     return cuts
 
 
+def _observations(values: DataFrame, value_col: str, weight_col: str | None, group_col: str | None) -> DataFrame:
+    """(group, value, weight) of every row that counts."""
+    return values.select(
+        (F.col(group_col).cast("string") if group_col else F.lit("")).alias("group"),
+        F.col(value_col).cast("double").alias("value"),
+        (F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")).alias("weight"),
+    ).filter(F.col("value").isNotNull() & (F.col("weight") > 0))
+
+
+def sketched_shares(values: DataFrame, value_col: str = "value", weight_col: str | None = None,
+                    group_col: str | None = None) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per group, some of its values in order and about which share of its weight lies at or below each.
+
+    Sketches count rows, so weights get one sketch for every power of two; within
+    it they are taken at their mean.  The result is small at any size of input.
+    """
+    # One text instead of thousands of literals, each of which would cost the planner time.
+    ranks = F.split(F.lit(" ".join(str((i + 1) / SKETCH_READS) for i in range(SKETCH_READS))), " ").cast("array<double>")
+    sketches = (
+        _observations(values, value_col, weight_col, group_col)
+        .filter(~F.isnan("value"))
+        .groupBy("group", F.floor(F.log2("weight")).alias("power"))
+        .agg(F.sum("weight").alias("weight"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")))
+    found: dict[str, list] = {}
+    for row in sketches.select("group", "weight", F.kll_sketch_get_quantile_double("sketch", ranks).alias("points")).collect():
+        found.setdefault(row.group, []).append((row.weight, row.points))
+    shares = {}
+    for group, parts in found.items():
+        points = np.concatenate([points for _, points in parts])
+        mass = np.concatenate([np.full(len(points), weight / len(points)) for weight, points in parts])
+        order = np.argsort(points, kind="stable")
+        total = np.cumsum(mass[order])
+        shares[group] = points[order], total / total[-1]
+    return shares
+
+
+def _brackets(shares: tuple[np.ndarray, np.ndarray] | None, levels: Sequence, margin: float) -> list[tuple[float | None, float | None]]:
+    """Disjoint ranges of values, in order, that should hold the levels; None leaves a side open."""
+    if shares is None or margin >= 1:
+        return [(None, None)]
+    points, share = shares
+    merged: list[tuple[float | None, float | None]] = []
+    for t in sorted(map(float, levels)):
+        low, high = np.searchsorted(share, t - margin) - 1, np.searchsorted(share, t + margin)
+        low = float(points[low]) if low >= 0 else None
+        high = float(points[high]) if high < len(points) else None
+        if merged and (low is None or merged[-1][1] is None or low <= merged[-1][1]):
+            merged[-1] = merged[-1][0], high
+        else:
+            merged.append((low, high))
+    return merged
+
+
+def _stretch(brackets: Sequence[tuple[float | None, float | None]]) -> Column:
+    """Which stretch of its group a value lies in: odd inside a bracket, even between brackets."""
+    place = F.lit(0)
+    for low, high in brackets:
+        place = place + (F.lit(1) if low is None else (F.col("value") >= low).cast("int"))
+        if high is not None:
+            place = place + (F.col("value") > high).cast("int")
+    return place
+
+
+def level_quantiles(values: DataFrame, levels: Mapping[str, Sequence], value_col: str = "value",
+                    weight_col: str | None = None, group_col: str | None = None,
+                    shares: dict | None = None) -> dict[str, list[float]]:
+    """Exact weighted quantiles at each group's own levels; +Infinity for a group without values."""
+    rows = _observations(values, value_col, weight_col, group_col).filter(F.col("group").isin(*levels))
+    shares = sketched_shares(rows, "value", "weight", "group") if shares is None else shares
+    for margin in BRACKET_MARGINS:
+        brackets = {g: _brackets(shares.get(g), ts, margin) for g, ts in levels.items()}
+        stretch = F.lit(0)
+        for g, ranges in brackets.items():
+            stretch = F.when(F.col("group") == g, _stretch(ranges)).otherwise(stretch)
+        # A gap between brackets is one row, at its least value.
+        counted = rows.withColumn("stretch", stretch).groupBy(
+            "group", "stretch", F.when(F.col("stretch") % 2 == 1, F.col("value")).alias("kept")
+        ).agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+        cuts = quantiles_from_prefix(prefix_sums(counted, "group", "value", "weight"), levels)
+        if all(_within(cut, brackets[g]) for g, found in cuts.items() for cut in found):
+            break
+    return cuts
+
+
+def _within(cut: float, brackets: Sequence[tuple[float | None, float | None]]) -> bool:
+    return any((low is None or cut >= low) and (high is None or cut <= high) for low, high in brackets)
+
+
 def quantiles(values: DataFrame, value_col: str, levels: Sequence, weight_col: str | None = None,
               group_col: str | None = None, groups: Sequence[str] | None = None) -> dict[str, list[float]]:
     """Exact weighted quantiles per group, as a small driver-side table of cuts."""
-    ps = prefix_sums(values, group_col, value_col, weight_col)
-    names = list(groups) if groups is not None else ([""] if not group_col else sorted(ps.totals))
-    try:
-        return quantiles_from_prefix(ps, {g: list(levels) for g in names})
-    finally:
-        ps.release()
+    shares = None
+    if groups is None:
+        shares = sketched_shares(values, value_col, weight_col, group_col)
+        groups = sorted(shares) if group_col else [""]
+    return level_quantiles(values, {g: list(levels) for g in groups}, value_col, weight_col, group_col, shares)
 
 
 def cuts_frame(spark, cuts: Mapping[str, Sequence[float]], levels: Mapping[str, Sequence] | None = None,

@@ -1,18 +1,11 @@
 """Bounded-memory summaries: heavy hitters and approximate weighted quantiles.
 
-Both are mergeable summaries built per partition with vectorized pandas and
-merged with one small shuffle, so memory per task is bounded by the summary
-size and the batch size, never by the number of rows.
+Both are mergeable, so memory per task is bounded by the summary's size, never by
+the number of rows, and one pass over the rows is enough.
 
 * Heavy hitters use Misra-Gries summaries with ``k`` counters: every
   estimate undercounts by at most R / (k + 1), where R is the total weight.
-* Approximate quantiles keep, per batch and group, the values where the
-  batch's cumulative weight crosses each multiple of ``eps`` times its
-  total.  Summed over batches, the cumulative weight at a kept value is
-  known within ``eps`` of the total, and the weight strictly between two
-  consecutive kept values is at most ``eps`` of the total, so the least kept
-  value whose estimated share reaches t has true share >= t and share of
-  smaller values < t + 2 * eps.
+* Approximate quantiles read Spark's own quantile sketches.
 """
 
 from __future__ import annotations
@@ -23,9 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dnsrare.operators.quantiles import prefix_sums, quantiles_from_prefix
+from dnsrare.operators.quantiles import sketched_shares
 
 
 def _misra_gries_reduce(counts: pd.Series, k: int) -> pd.Series:
@@ -40,18 +32,20 @@ def _misra_gries_reduce(counts: pd.Series, k: int) -> pd.Series:
 
 def _heavy_partition(key_col: str, k: int):
     def run(batches):
-        summary = pd.Series(dtype="int64")
+        summary, rows = pd.Series(dtype="int64"), 0
         for pdf in batches:
             if pdf.empty:
                 continue
+            rows += len(pdf)
             keys = pdf[key_col].fillna("\u0000null")
             batch = keys.value_counts()
             summary = summary.add(batch, fill_value=0).astype("int64")
             summary = _misra_gries_reduce(summary, k)
-        if len(summary):
-            out = pd.DataFrame({"key": summary.index.astype(object), "weight": summary.to_numpy()})
+        if rows:
+            out = pd.DataFrame({"key": summary.index.astype(object), "weight": summary.to_numpy(), "all_rows": False})
             out.loc[out["key"] == "\u0000null", "key"] = None
             yield out
+            yield pd.DataFrame({"key": [None], "weight": [rows], "all_rows": [True]})
 
     return run
 
@@ -59,66 +53,33 @@ def _heavy_partition(key_col: str, k: int):
 def heavy_hitters(df: DataFrame, key_col: str, share: float, k: int = 2000) -> DataFrame:
     """Keys whose estimated share of rows is at least ``share``, with their
     estimated row counts (undercounting by at most rows / (k + 1))."""
-    total = df.count()
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("weight", T.LongType())])
+    # Each summary carries the number of its rows, so the rows are read once.
+    schema = "key string, weight long, all_rows boolean"
     partial = df.select(F.col(key_col).cast("string").alias(key_col)).mapInPandas(
         _heavy_partition(key_col, k), schema)
-    merged = partial.groupBy("key").agg(F.sum("weight").alias("weight"))
+    merged = partial.groupBy("all_rows", "key").agg(F.sum("weight").alias("weight"))
     # The merged summary keeps the k largest counters minus the (k+1)-th.
-    top = merged.orderBy(F.col("weight").desc()).limit(k + 1).collect()
+    total, *top = merged.orderBy(F.col("all_rows").desc(), F.col("weight").desc()).limit(k + 2).collect() or [None]
     floor = top[k]["weight"] if len(top) > k else 0
-    threshold = share * total
+    threshold = share * total["weight"] if total else 0
     rows = [(r["key"], float(r["weight"] - floor)) for r in top[:k]
             if r["weight"] - floor >= threshold and r["weight"] - floor > 0]
     return df.sparkSession.createDataFrame(rows, f"{key_col} string, rows_estimate double")
 
 
-def _summary_partition(eps: float):
-    """Summaries of each Arrow batch: any split of the data into parts keeps
-    the error bounds, so memory stays bounded by one batch."""
-
-    def run(batches):
-        for part in batches:
-            if part.empty:
-                continue
-            for group, rows in part.groupby("group", sort=False):
-                agg = rows.groupby("value", sort=True)["weight"].sum()
-                cum = agg.cumsum().to_numpy()
-                step = max(eps * cum[-1], 1e-300)
-                marks = np.floor(cum / step)
-                keep = np.ones(len(cum), dtype=bool)
-                keep[1:] = marks[1:] != marks[:-1]
-                keep[-1] = True
-                inc = np.diff(np.concatenate([[0], cum[keep]]))
-                yield pd.DataFrame({
-                    "group": group,
-                    "value": agg.index.to_numpy()[keep].astype("float64"),
-                    "weight": inc.astype("int64"),
-                })
-
-    return run
-
-
-def approx_quantiles(values: DataFrame, levels: Mapping[str, Sequence], eps: float = 0.0004,
-                     group_col: str = "feature", value_col: str = "value",
-                     weight_col: str = "weight") -> dict[str, list[float]]:
-    """Weighted quantiles within 2 * eps rank error, from per-partition summaries.
+def approx_quantiles(values: DataFrame, levels: Mapping[str, Sequence], group_col: str = "feature",
+                     value_col: str = "value", weight_col: str = "weight") -> dict[str, list[float]]:
+    """Weighted quantiles within 0.001 rank error, in one pass.
 
     ``values`` is long (group, value, integral weight).  Each cut is one of the
     group's values and cuts are non-decreasing; an empty group gives +Infinity.
+    Weights between the same powers of two should be about equal, as those of
+    records (1) and of feedback are: a sketch takes them at their mean.
     """
-    rows = values.select(
-        F.col(group_col).cast("string").alias("group"),
-        F.col(value_col).cast("double").alias("value"),
-        F.col(weight_col).cast("long").alias("weight"),
-    ).filter(F.col("value").isNotNull())
-    schema = T.StructType([
-        T.StructField("group", T.StringType()), T.StructField("value", T.DoubleType()),
-        T.StructField("weight", T.LongType()),
-    ])
-    summary = rows.mapInPandas(_summary_partition(eps), schema)
-    ps = prefix_sums(summary, "group", "value", "weight")
-    try:
-        return quantiles_from_prefix(ps, levels)
-    finally:
-        ps.release()
+    shares = sketched_shares(values, value_col, weight_col, group_col)
+    cuts = {}
+    for group, ts in levels.items():
+        points, share = shares.get(group, ([], []))
+        at = np.searchsorted(share, np.array(ts, float) - 1e-9)
+        cuts[group] = [float(points[min(i, len(points) - 1)]) if len(points) else float("inf") for i in at]
+    return cuts

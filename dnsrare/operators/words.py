@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dnsrare.functions.bins import bin_of
 from dnsrare.functions.numbers import as_double
 from dnsrare.operators.domains import add_domain_features
-from dnsrare.operators.quantiles import prefix_sums, quantiles_from_prefix
+from dnsrare.operators.quantiles import level_quantiles
 from dnsrare.schema import DECILE_FEATURES, DECILES, QUINTILE_FEATURES, QUINTILES, WORD_ERROR
 
 # Column of each feature in the feature table.
@@ -70,13 +70,9 @@ def feature_values(features: DataFrame, weight_col: str | None = "weight",
 def fit_cuts(features: DataFrame, weight_col: str | None = "weight") -> dict[str, list[float]]:
     """The 35 exact cuts, keyed by feature name (a bounded driver-side table).
 
-    All five features share one range-partitioned prefix-sum pass.
+    All five features share the same two passes.
     """
-    ps = prefix_sums(feature_values(features, weight_col), "feature", "value", "weight")
-    try:
-        return quantiles_from_prefix(ps, FEATURE_LEVELS)
-    finally:
-        ps.release()
+    return level_quantiles(feature_values(features, weight_col), FEATURE_LEVELS, "value", "weight", "feature")
 
 
 def add_bins(features: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from dnsrare.functions.bins import bin_of
-from dnsrare.operators.quantiles import ecdf, quantiles
+from dnsrare.operators.quantiles import ecdf, level_quantiles, quantiles
 
 INF = float("inf")
 
@@ -68,3 +69,17 @@ def test_ecdf_law(spark):
     assert sum(r[1] for r in out) == 2000
     assert all(a[2] < b[2] for a, b in zip(out, out[1:]))
     assert out[-1][2] == 1.0
+
+
+def test_quantiles_of_many_values_are_exact_whatever_the_sketch_says(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.gauss(0, 1), 1000 if i % 500 == 0 else 1) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "v double, w long")
+    levels = [0.01, 0.3, 0.5, 0.9, 1.0]
+    pairs, total = sorted(rows), sum(w for _, w in rows)
+    sums = np.cumsum([w for _, w in pairs]).tolist()
+    want = [next(v for (v, _), cum in zip(pairs, sums) if Fraction(cum, total) >= Fraction(str(t))) for t in levels]
+    assert quantiles(df, "v", levels, weight_col="w")[""] == want
+    # A sketch that places every level far too low, so that all brackets miss.
+    wrong = {"": (np.linspace(-4, -3, 100), np.linspace(0.01, 1, 100))}
+    assert level_quantiles(df, {"": levels}, "v", "w", shares=wrong)[""] == want

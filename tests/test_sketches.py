@@ -23,6 +23,7 @@ def test_heavy_hitters_bounds(spark):
     for k, est in got.items():
         assert exact[k] >= 0.009 * total
         assert abs(est - exact[k]) <= 0.001 * total
+    assert heavy_hitters(df.limit(0), "domain", share=0.01).count() == 0
 
 
 def test_approx_quantiles_rank_error(spark):
