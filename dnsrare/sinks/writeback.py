@@ -30,7 +30,13 @@ def merge_scores(capture: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def write_back(capture: DataFrame, scores: DataFrame, path: str) -> DataFrame:
-    """Write the merged documents to ``path`` partitioned by index; returns them."""
-    merged = merge_scores(capture, scores)
-    merged.write.mode("overwrite").partitionBy("_index").parquet(path)
+    """Write the merged documents of every index that has scores to ``path``; returns them.
+
+    Indexes are daily, so a run reads and writes the days of its scores, not the
+    history: a capture table partitioned by index is pruned to them, and folders
+    of other indexes under ``path`` stay as they are.
+    """
+    touched = [row[0] for row in scores.select("index").filter("index IS NOT NULL").distinct().collect()]
+    merged = merge_scores(capture.filter(F.col("_index").isin(touched)), scores)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_index").parquet(path)
     return merged

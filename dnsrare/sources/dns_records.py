@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsrare.schema import DNS_ALL_COLUMNS, DNS_RECORD_COLUMNS, DNS_RECORD_SCHEMA
 
+_DAMAGED = "_damaged_line"
+
 
 class SchemaError(ValueError):
     """A table lacks columns of the DNS record schema or has them mistyped."""
 
 
-def read_dns_json(spark: SparkSession, path: str, require_rows: bool = True) -> DataFrame:
+def read_dns_json(spark: SparkSession, path: str, require_rows: bool = True, quarantine: str | None = None) -> DataFrame:
     """DNS records from JSON lines, every field declared as a string.
 
     A declared string schema keeps bare JSON numbers as their digits and
     absent keys as null; nothing is inferred.  Empty input is an error.
+
+    A line that is no JSON, as an export leaves it when it is cut off, never
+    becomes a record: it fails the read, or goes to the text files of the folder
+    ``quarantine`` as it is, where one is named.
     """
-    df = spark.read.schema(DNS_RECORD_SCHEMA).option("mode", "PERMISSIVE").option(
-        "allowNumericLeadingZeros", True).json(path)
+    if quarantine is None:
+        df = spark.read.schema(DNS_RECORD_SCHEMA).option("mode", "FAILFAST").option(
+            "allowNumericLeadingZeros", True).json(path)
+    else:
+        schema = T.StructType([*DNS_RECORD_SCHEMA.fields, T.StructField(_DAMAGED, T.StringType())])
+        lines = spark.read.text(path).filter(F.trim("value") != "").select("value", F.from_json("value", schema, {
+            "columnNameOfCorruptRecord": _DAMAGED, "allowNumericLeadingZeros": "true"}).alias("record"))
+        damaged = F.col("record").isNull() | F.col(f"record.{_DAMAGED}").isNotNull()
+        lines.filter(damaged).select("value").write.mode("append").text(quarantine)
+        df = lines.filter(~damaged).select("record.*").drop(_DAMAGED)
     if require_rows and df.isEmpty():
         raise ValueError(f"no DNS records in {path}")
     return df

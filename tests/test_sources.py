@@ -3,7 +3,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from dnsrare.sinks.writeback import merge_scores
+from dnsrare.schema import DNS_RECORD_SCHEMA
+from dnsrare.sinks.writeback import merge_scores, write_back
 from dnsrare.sources.capture import capture_flatten, capture_lookback
 from dnsrare.sources.dns_records import SchemaError, read_dns_json, require_dns_schema, schema_problems
 from dnsrare.sources.feedback import read_feedback_tsv
@@ -29,6 +30,18 @@ def test_json_empty_input_is_an_error(spark, tmp_path):
         read_dns_json(spark, str(path))
 
 
+def test_damaged_json_lines_never_become_records(spark, tmp_path):
+    # The second and the last line are cut off on purpose.
+    lines = ['{"id": "a", "frame_len": 0074}', '{"id": "b", "frame_l', "", '{"id": "c", "dns_a": ["1.2.3.4"]}', '{"id"']
+    (tmp_path / "log.json").write_text("\n".join(lines) + "\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_dns_json(spark, str(tmp_path / "log.json")).collect()
+    kept = read_dns_json(spark, str(tmp_path / "log.json"), quarantine=str(tmp_path / "damaged"))
+    assert {(r.id, r.dns_a) for r in kept.collect()} == {("a", None), ("c", '["1.2.3.4"]')}
+    assert kept.columns == DNS_RECORD_SCHEMA.names
+    assert {r.value for r in spark.read.text(str(tmp_path / "damaged")).collect()} == {lines[1], lines[4]}
+
+
 def test_feedback_tsv(spark, tmp_path):
     header = "\t".join(f"c{i}" for i in range(18))
     # Analyst verdict rows made up for the test; the second has quotes and empty fields.
@@ -95,3 +108,14 @@ def test_writeback_updates_only_existing_documents(spark):
                     ("i2", "d1", 3, None)]
     assert out.columns == ["_id", "_index", "payload", "dns_score"]
     assert out.filter(F.col("_id") == "d9").count() == 0
+
+
+def test_writeback_leaves_other_days_alone(spark, tmp_path):
+    path = str(tmp_path / "scored")
+    cap = spark.createDataFrame([("d1", "i1", 1), ("d2", "i1", 2), ("d1", "i2", 3), ("d1", None, 4)], "_id string, _index string, payload int")
+    scores = spark.createDataFrame([("i1", "d1", 0.25), ("i2", "d1", 0.5)], "index string, id string, dns_score double")
+    write_back(cap, scores.filter("index = 'i1'"), path)
+    write_back(cap, scores.filter("index = 'i2'"), path)
+    write_back(cap, scores.limit(0), path)
+    rows = {(r["_index"], r["_id"], r["payload"], r["dns_score"]) for r in spark.read.parquet(path).collect()}
+    assert rows == {("i1", "d1", 1, 0.25), ("i1", "d2", 2, None), ("i2", "d1", 3, 0.5)}
