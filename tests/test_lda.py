@@ -2,6 +2,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from dnsrare.operators import lda as L
 
@@ -73,3 +74,17 @@ def test_em_needs_concentrations_above_one(spark):
     df = spark.createDataFrame([("a", "w", 1)], "doc string, word string, n long")
     with pytest.raises(ValueError):
         L.fit_lda(df, k=2, alpha=1.0)
+
+
+@pytest.mark.parametrize("docs, words", [(6, 40), (40, 6)])
+def test_em_spread_over_blocks_keeps_counts_off_the_driver(spark, docs, words, monkeypatch):
+    """Several blocks and owners, partitioned by words or by documents, equal the dense fit."""
+    rnd = np.random.default_rng(7)
+    triples = [(f"d{d}", f"w{w}", int(rnd.integers(1, 9))) for d in range(docs) for w in range(words) if (d * w) % 3]
+    monkeypatch.setattr(L, "WORD_SIDE_MAX_BYTES", 100)
+    monkeypatch.setattr(DataFrame, "toPandas", lambda self: pytest.fail("counts sent to the driver"))
+    model = L.fit_lda(spark.createDataFrame(triples, "doc string, word string, n long"), k=3, max_iterations=12, partitions=5)
+    for table, expected in zip((model.theta, model.phi), brute_force_em(triples, 3, 1.02, 1.001, 12, "0")):
+        got = dict(map(tuple, table.collect()))
+        assert got.keys() == expected.keys()
+        assert all(np.allclose(got[name], expected[name], atol=1e-10) for name in expected)
