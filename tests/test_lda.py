@@ -88,3 +88,18 @@ def test_em_spread_over_blocks_keeps_counts_off_the_driver(spark, docs, words, m
         got = dict(map(tuple, table.collect()))
         assert got.keys() == expected.keys()
         assert all(np.allclose(got[name], expected[name], atol=1e-10) for name in expected)
+
+
+def test_many_small_models_equal_their_own_fits_without_the_driver(spark, monkeypatch):
+    rnd = np.random.default_rng(11)
+    models = {m: [(f"d{d}", f"w{w}", int(rnd.integers(1, 9))) for d in range(4) for w in range(m + 3) if (d + w) % 3]
+              for m in range(1, 6)}
+    rows = [(f"{m}|{d}", f"{m}|{w}", n) for m, triples in models.items() for d, w, n in triples]
+    monkeypatch.setattr(DataFrame, "toPandas", lambda self: pytest.fail("counts sent to the driver"))
+    joint = L.fit_lda(spark.createDataFrame(rows, "doc string, word string, n long"), k=3, max_iterations=8, model_sep="|")
+    for table, side in ((joint.theta, 0), (joint.phi, 1)):
+        got = dict(map(tuple, table.collect()))
+        expected = {f"{m}|{name}": probs for m, triples in models.items()
+                    for name, probs in brute_force_em(triples, 3, 1.02, 1.001, 8, "0")[side].items()}
+        assert got.keys() == expected.keys()
+        assert all(np.allclose(got[name], expected[name], atol=1e-10) for name in expected)
