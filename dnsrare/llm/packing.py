@@ -86,6 +86,21 @@ def _first_patterns(counts: np.ndarray) -> tuple[list[Pattern], np.ndarray]:
     return patterns[::-1], np.array(times[::-1])
 
 
+def _triangle_inverse(matrix: np.ndarray) -> np.ndarray:
+    """Inverse of a matrix that is zero below its diagonal.
+
+    Numpy's own inverse and large products use threads that may not survive the
+    fork which starts a Spark session, and would then wait for ever.
+    """
+    inverse = np.zeros_like(matrix)
+    for i in range(len(matrix))[::-1]:
+        after = np.flatnonzero(matrix[i, i + 1:]) + i + 1
+        inverse[i] = -np.einsum("j,jk->k", matrix[i, after], inverse[after])
+        inverse[i, i] += 1
+        inverse[i] /= matrix[i, i]
+    return inverse
+
+
 def _fractional(counts: np.ndarray) -> list[tuple[float, Pattern]]:
     """Patterns and how often the linear program uses each (column generation, revised simplex)."""
     size = len(counts) - 1
@@ -97,20 +112,20 @@ def _fractional(counts: np.ndarray) -> list[tuple[float, Pattern]]:
     basis = np.zeros((len(lengths), len(lengths)))
     for at, pattern in enumerate(patterns):
         np.add.at(basis[:, at], row[list(pattern)], 1)
-    inverse = np.linalg.inv(basis)
+    inverse = _triangle_inverse(basis)
     price = cost[[sum(p) for p in patterns]]
     least = float((counts * np.arange(size + 1)).sum())
     for _ in range(_MOST_COLUMNS):
         if price @ times <= least * (1 + _PADDING):
             break
         value = np.full(size + 1, -np.inf)
-        value[lengths] = price @ inverse
+        value[lengths] = np.einsum("i,ij->j", price, inverse)
         gain, found = _best_fill(value, cost)
         if gain <= 1e-7 * size:
             break
         column = np.zeros(len(lengths))
         np.add.at(column, row[found], 1)
-        change = inverse @ column
+        change = np.einsum("ij,j->i", inverse, column)
         falls = change > 1e-9
         ratio = np.full(len(times), np.inf)
         ratio[falls] = times[falls] / change[falls]
