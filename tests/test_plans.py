@@ -1,9 +1,11 @@
 """Plan shape: scoring stays JVM-side and no window runs over one partition."""
 
 from dnsrare.config import AnalysisConfig
+from dnsrare.operators.feedback import feedback_benign
 from dnsrare.operators.quality import clean_records
 from dnsrare.operators.scoring import rank_by_score, score_threshold
 from dnsrare.plans.analysis import suspicious_connects
+from dnsrare.plans.model import word_corpus
 from dnsrare.tables import read_table
 
 
@@ -28,3 +30,12 @@ def test_scoring_has_no_python_and_no_global_window(spark, sf001):
     assert "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
     assert "Window" not in plan
+
+
+def test_counts_need_no_record_columns(spark, sf001):
+    clean = clean_records(read_table(spark, sf001, "dns_log"))
+    benign = feedback_benign(read_table(spark, sf001, "analyst_feedback"))
+    whole, narrow = (word_corpus(clean, benign, None, with_records=kept) for kept in (True, False))
+    assert not {"id", "index", "frame_time", "dns_qry_name", "subdomain"} & set(narrow.worded.columns)
+    assert narrow.cuts == whole.cuts
+    assert narrow.counts.exceptAll(whole.counts).isEmpty() and whole.counts.exceptAll(narrow.counts).isEmpty()
