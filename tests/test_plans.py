@@ -39,3 +39,8 @@ def test_counts_need_no_record_columns(spark, sf001):
     assert not {"id", "index", "frame_time", "dns_qry_name", "subdomain"} & set(narrow.worded.columns)
     assert narrow.cuts == whole.cuts
     assert narrow.counts.exceptAll(whole.counts).isEmpty() and whole.counts.exceptAll(narrow.counts).isEmpty()
+
+def test_analysis_holds_the_records_once(spark, sf001):
+    log = read_table(spark, sf001, "dns_log").limit(500)
+    suspicious_connects(log, None, None, AnalysisConfig(max_iterations=1))
+    assert not clean_records(log).storageLevel.useMemory
