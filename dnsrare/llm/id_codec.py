@@ -82,7 +82,8 @@ class _Model:
         mixed += self.weighed[0][self.k1] * self.same1
         mixed += self.weighed[1][self.k2] * self.same2
         mixed >>= 16
-        return self.candidate, np.clip(mixed, 64, _ONE - 64, out=mixed)
+        np.maximum(mixed, 64, out=mixed)
+        return self.candidate, np.minimum(mixed, _ONE - 64, out=mixed)
 
     def learn(self, ids: np.ndarray) -> None:
         measured = self.step < 8 or self.step % 8 == 0

@@ -7,7 +7,9 @@ their pieces, so a worker remembers the ids of those it met lately.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -20,6 +22,12 @@ _SPECIAL = "<|"
 # Pieces in each of the two generations that are remembered.
 _REMEMBERED = 300_000
 _JOINED = 500
+# Words of letters that no Unicode normalization changes.
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Steps that do no more to such a word than fold its case and keep it whole.
+_FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_SPLITTING = {"type": "Split", "behavior": "Removed", "invert": True,
+              "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}}
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(0x09, 0x0E), 0x20]] = True
@@ -36,6 +44,29 @@ _WIDE_SPACE_2[[0x85, 0xA0]] = True
 _WIDE_SPACE_3[[*range(0x80, 0x8B), 0x9F, 0xA8, 0xA9, 0xAF]] = True
 
 
+def _word_tokenizer(definition: str):
+    """The same model behind a plain split at spaces, and by id whether a token ends a word.
+
+    Most of the time for a new word goes to patterns and normalization that do
+    nothing to plain letters.  None if the definition has other steps.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    parts = json.loads(definition)
+    folding, splitting = parts.get("normalizer") or {}, parts.get("pre_tokenizer") or {}
+    first, *others = splitting.get("pretokenizers") or [None]
+    suffix, vocabulary = parts["model"].get("end_of_word_suffix"), parts["model"]["vocab"]
+    if (not suffix or folding.get("normalizers") != _FOLDING or first != _SPLITTING
+            or [step["type"] for step in others] != ["ByteLevel"] or others[0].get("add_prefix_space")
+            or any(byte + suffix not in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())):
+        return None
+    splitting["pretokenizers"][0] = {"type": "CharDelimiterSplit", "delimiter": " "}
+    light = Tokenizer.from_str(json.dumps({**parts, "normalizer": None, "added_tokens": [], "post_processor": None}))
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return light, ends_word
+
+
 class PieceTokenizer:
     """Ids of pieces, remembered in two generations so that frequent pieces stay."""
 
@@ -45,17 +76,31 @@ class PieceTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark = self.tokenizer.token_to_id(_MARK)
+        self.words = _word_tokenizer(definition)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of plain words, encoded many at a time; a word ends with a token that says so."""
+        light, ends_word = self.words
+        texts = [" ".join(words[at:at + _JOINED]).lower() for at in range(0, len(words), _JOINED)]
+        found = light.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(f.ids for f in found), "<u4")
+        data, at, known = ids.tobytes(), 0, {}
+        for word, end in zip(words, (4 * np.flatnonzero(ends_word[ids]) + 4).tolist(), strict=True):
+            known[word] = data[at:end]
+            at = end
+        return known
+
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of new pieces; many are encoded as one text with a special token after each."""
-        plain = [p for p in pieces if _SPECIAL not in p]
+        """Ids of new pieces; many are encoded as one text, those that are no plain words with a special token after each."""
+        known = self._encode_words([p for p in pieces if _WORD.fullmatch(p)]) if self.words else {}
+        plain = [p for p in pieces if p not in known and _SPECIAL not in p]
         texts = [_MARK.join(plain[at:at + _JOINED]) + _MARK for at in range(0, len(plain), _JOINED)]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(f.ids for f in found), "<u4")
         ends = np.flatnonzero(ids == self.mark).tolist()
-        data, at, known = ids.tobytes(), 0, {}
+        data, at = ids.tobytes(), 0
         for piece, end in zip(plain, ends, strict=True):
             known[piece] = data[4 * at:4 * end]
             at = end + 1
@@ -87,7 +132,7 @@ class PieceTokenizer:
         ``ends`` counts the pieces up to the end of every text.
         """
         pieces = pieces.dictionary_encode()
-        known = self.ids_of(pieces.dictionary.to_pylist())
+        known = self.ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         size = np.array([len(p) // 4 for p in known] + [1], np.int64)
         first = np.cumsum(size) - size
         pool = np.append(np.frombuffer(b"".join(known), "<u4"), np.uint32(end_id))
@@ -120,6 +165,9 @@ def spaced_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     last, second, third = data[at - 1], data[at - 2], data[np.maximum(at - 3, 0)]
     cut[at[((second == 0xC2) & _WIDE_SPACE_2[last]) | ((third >= 0xE1) & (third <= 0xE3) & _WIDE_SPACE_3[last])]] = False
     cut[1:size] |= _STOP[data[1:]] & _LETTER[data[:-1]]
+    # Accented letters of Latin-1 are two bytes; × and ÷ are among them, but no letters.
+    at = 2 + np.flatnonzero(_STOP[data[2:]] & (data[:-2] == 0xC3))
+    cut[at[(data[at - 1] != 0x97) & (data[at - 1] != 0xB7)]] = True
     cut[2:size] |= _LETTER[data[2:]] & (data[1:-1] == 10) & _LETTER_OR_STOP[data[:-2]]
     cut[offsets] = True
     edges = np.flatnonzero(cut)

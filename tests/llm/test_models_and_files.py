@@ -5,13 +5,15 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dnsrare.llm.chat_format import format_conversations, read_turns, trained_texts, turn_records, unknown_layouts
 from dnsrare.llm.html_text import extract_text, fit_weights, main_text
 from dnsrare.llm.id_codec import BlockError, decode_block, encode_block
-from dnsrare.llm.token_files import TOKENIZER_FILE, tokenized
+from dnsrare.llm.token_files import TOKENIZER_FILE, folded_pieces, tokenized
+from dnsrare.llm.token_pieces import PieceTokenizer
 from dnsrare.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
@@ -48,6 +50,22 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     assert tokenized(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 
 
+def test_plain_words_need_no_patterns():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        pieces = PieceTokenizer(file.read())
+    whole = Tokenizer.from_file(path)
+    texts = ["Été, ÇA va? naïveté×deux ÷, İstanbul e\u0301te\u0301. straße!", "it's l'été; x1 </w> Ünwahrscheinlichkeit é\u0301,", ""]
+    ids, sizes = pieces.texts(*folded_pieces(pa.array(texts)), 1)
+    expected = [[*whole.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == [len(e) for e in expected]
+    words = [" unwahrscheinlich", "Élève"]
+    assert [np.frombuffer(found, "<u4").tolist() for found in pieces._encode_words(words).values()] == [
+        whole.encode(word, add_special_tokens=False).ids for word in words]
+
+
 def test_chat_texts_read_back(spark):
     # Made-up turns that imitate the template and its escapes.
     hard = "\\h ### user: </turn>\n \\b\\\\e :\\c #### <"
