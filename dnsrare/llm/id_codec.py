@@ -31,10 +31,10 @@ _LOW = 1 << 32         # a lane emits a word of 16 bits when its range falls bel
 _MASK = _LOW - 1
 _TABLE_BITS = 16       # size of the hashed order-2 table
 _SURE = 7              # highest confidence of a table entry
-# What becomes of an entry by its confidence, after a wrong guess and then after a right one:
-# a right guess gains confidence; a wrong one loses half, or its place.
-_KEEPS = np.array([False, False] + [True] * 14)
-_NEXT = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], np.int32)
+_GUIDE_BITS = 14       # parts of the total for which the decoder notes the id they begin with
+# The confidence of an entry by the one before, after a wrong guess and then after a right one:
+# a right guess gains confidence; a wrong one loses half, or its place if it had 1 at most.
+_NEXT = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], np.int64)
 
 
 class BlockError(ValueError):
@@ -42,7 +42,10 @@ class BlockError(ValueError):
 
 
 class _Model:
-    """Predictions shared by all lanes of a block; ids are dense numbers below ``size``."""
+    """Predictions shared by all lanes of a block; ids are dense numbers below ``size``.
+
+    Ids are kept in 64 bits, as numpy converts narrower ones each time they index an array.
+    """
 
     def __init__(self, size: int, lanes: int):
         self.counts = np.ones(size, np.int64)
@@ -50,17 +53,31 @@ class _Model:
         self.step = 0
         self._sum()
         # The id that followed a context, times 8, plus the confidence in it.
-        self.after1, self.after2 = np.zeros(size + 1, np.int32), np.zeros(1 << _TABLE_BITS, np.int32)
+        self.after1, self.after2 = np.zeros(size + 1, np.int64), np.zeros(1 << _TABLE_BITS, np.int64)
         # Hits and trials of each table by confidence.
         self.hits, self.trials = np.ones((2, _SURE + 1), np.int64), np.full((2, _SURE + 1), 4, np.int64)
         self.error = np.ones(3, np.int64)
         self._weigh()
-        self.last = self.before = np.full(lanes, size, np.int32)
+        self.last = self.before = np.full(lanes, size, np.int64)
 
     def _sum(self) -> None:
         self.upto = np.concatenate(([0], np.cumsum(self.counts)))
         self.total = int(self.upto[-1])
         self.share = self.counts * _ONE // self.total
+        self.guide = None
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids in whose parts of the total these values lie."""
+        if self.guide is None:
+            self.shift = max(0, self.total.bit_length() - _GUIDE_BITS)
+            begins = (self.upto[1:] + (1 << self.shift) - 1) >> self.shift
+            self.guide = np.cumsum(np.bincount(begins, minlength=(self.total >> self.shift) + 2))
+        at = values >> self.shift
+        found = self.guide[at]
+        # Most values lie between two notes of the same id; the others are searched for.
+        unsure = np.flatnonzero(found != self.guide[at + 1])
+        found[unsure] = np.searchsorted(self.upto, values[unsure], side="right") - 1
+        return found
 
     def _weigh(self) -> None:
         """Weights of the three predictions, in 1/65536, and the tables' hit rates."""
@@ -94,12 +111,12 @@ class _Model:
         for order, (table, at, guess, k) in enumerate((
                 (self.after1, self.last, self.from1, self.k1), (self.after2, self.at2, self.from2, self.k2))):
             right = guess == ids
-            state = k + 8 * right
+            state = k + (right.view(np.int8) << 3)
             if measured:
                 seen = np.bincount(state, minlength=16).reshape(2, 8)
                 self.trials[order] += seen.sum(0)
                 self.hits[order] += seen[1]
-            table[at] = np.where(_KEEPS[state], guess, ids) * 8 + _NEXT[state]
+            table[at] = (np.where(state > 1, guess, ids) << 3) + _NEXT[state]
         if measured:
             self._weigh()
         self.before, self.last = self.last, ids
@@ -139,10 +156,10 @@ class _Lanes:
     def short(self, lanes) -> np.ndarray:
         """Lanes that must give off a word; their intervals are cut so that its value is settled."""
         lanes = np.flatnonzero(self.range < _LOW) if len(lanes) == len(self.range) else lanes[self.range[lanes] < _LOW]
-        low, width = self.low[lanes], self.range[lanes]
-        split = (low >> 32) != ((low + width - 1) >> 32)
-        self.range[lanes] = np.where(split, _LOW - (low & _MASK), width) << 16
-        self.low[lanes] = (low & _MASK) << 16
+        low = self.low[lanes]
+        rest = low & _MASK
+        self.range[lanes] = np.minimum(self.range[lanes], _LOW - rest) << 16
+        self.low[lanes] = rest << 16
         self.word = low >> 32
         return lanes
 
@@ -152,7 +169,7 @@ def _dense(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(ids) or ids.max() >= 1 << 20:
         return np.unique(ids, return_inverse=True)
     present = np.bincount(ids) > 0
-    return np.flatnonzero(present), (np.cumsum(present) - 1).astype(np.int32)[ids]
+    return np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -161,7 +178,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     names, dense = _dense(ids)
     lanes = max(1, min(MOST_LANES, len(ids) // _LEAST_STEPS))
     steps = -(-len(ids) // lanes)
-    grid = np.zeros(lanes * steps, np.int32)
+    grid = np.zeros(lanes * steps, np.int64)
     grid[:len(ids)] = dense
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     every, state = np.arange(lanes), _Lanes(lanes)
@@ -213,7 +230,7 @@ def decode_block(block: bytes) -> np.ndarray:
         return words[np.where(here < end[which], here, len(words) - 1)]
 
     steps = -(-n // lanes)
-    grid = np.zeros((steps, lanes), np.int32)
+    grid = np.zeros((steps, lanes), np.int64)
     every, state = np.arange(lanes), _Lanes(lanes)
     offset = (read(every) << 32) | (read(every) << 16) | read(every)
 
@@ -228,9 +245,7 @@ def decode_block(block: bytes) -> np.ndarray:
         offset -= state.choose(hit, chance)
         settle(every)
         missed = np.flatnonzero(~hit)
-        value = np.clip(offset[missed] // (state.range[missed] // model.total), 0, model.total - 1)
-        found = np.searchsorted(model.upto, value, side="right") - 1
-        np.clip(found, 0, n_names - 1, out=found)
+        found = model.find(np.clip(offset[missed] // (state.range[missed] // model.total), 0, model.total - 1))
         offset[missed] -= state.narrow(missed, model.upto[found], model.counts[found], model.total)
         settle(missed)
         row = candidate.copy()

@@ -40,7 +40,10 @@ def folded_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     tokens, so pieces that may hold one stay as they are.
     """
     pieces, ends = spaced_pieces(texts)
-    return pc.if_else(pc.match_substring(pieces, _SPECIAL), pieces, pc.ascii_lower(pieces)), ends
+    small = pc.ascii_lower(pieces)
+    if pc.any(pc.match_substring(texts, _SPECIAL)).as_py():
+        small = pc.if_else(pc.match_substring(pieces, _SPECIAL), pieces, small)
+    return small, ends
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:

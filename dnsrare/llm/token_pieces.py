@@ -29,15 +29,15 @@ _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "
 _SPLITTING = {"type": "Split", "behavior": "Removed", "invert": True,
               "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}}
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[*range(0x09, 0x0E), 0x20]] = True
-# Bytes after which no text is cut: white space, and separators that some patterns take for it.
-_NO_CUT = _SPACE.copy()
-_NO_CUT[0x1C:0x20] = True
-_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
-_STOP[list(b".,;:!?)")] = True
-_LETTER_OR_STOP = _LETTER | _STOP
+# Kinds of bytes; separators are those that some patterns take for white space.
+_SPACE, _SEPARATOR, _LETTER, _STOP = 1, 2, 3, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(0x09, 0x0E), 0x20]] = _SPACE
+_KINDS[0x1C:0x20] = _SEPARATOR
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
+# Marks that no token joins to a letter before them; others may belong to "'s" or to a special token.
+_KINDS[list(b".,;:!?)(\"#$%&*+-/=@[\\]^`{}~")] = _STOP
+_KINDS = _KINDS.tobytes()
 # Last bytes of the white-space characters beyond ASCII, by the length of the character.
 _WIDE_SPACE_2, _WIDE_SPACE_3 = np.zeros(256, bool), np.zeros(256, bool)
 _WIDE_SPACE_2[[0x85, 0xA0]] = True
@@ -112,16 +112,19 @@ class PieceTokenizer:
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of distinct pieces."""
         recent, older = self.recent, self.older
+        found = list(map(recent.get, pieces))
+        missing = [at for at, ids in enumerate(found) if ids is None]
         new = []
-        for piece in pieces:
-            if piece not in recent:
-                if piece in older:
-                    recent[piece] = older[piece]
-                else:
-                    new.append(piece)
+        for at in missing:
+            piece = pieces[at]
+            if piece in older:
+                recent[piece] = older[piece]
+            else:
+                new.append(piece)
         if new:
             recent.update(self._encode(new))
-        found = [recent[piece] for piece in pieces]
+        for at in missing:
+            found[at] = recent[pieces[at]]
         if len(recent) > _REMEMBERED:
             self.recent, self.older = {}, recent
         return found
@@ -133,14 +136,15 @@ class PieceTokenizer:
         """
         pieces = pieces.dictionary_encode()
         known = self.ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        size = np.array([len(p) // 4 for p in known] + [1], np.int64)
+        size = np.append(np.fromiter(map(len, known), np.int64, len(known)) >> 2, 1)
         first = np.cumsum(size) - size
         pool = np.append(np.frombuffer(b"".join(known), "<u4"), np.uint32(end_id))
         which = np.insert(pieces.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(known))
         count = size[which]
         upto = np.concatenate(([0], np.cumsum(count)))
-        ids = pool[np.arange(upto[-1]) + np.repeat(first[which] - upto[:-1], count)]
-        return ids, np.diff(upto[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))])
+        at = np.repeat(first[which] - upto[:-1], count)
+        at += np.arange(upto[-1])
+        return pool[at], np.diff(upto[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))])
 
 
 def spaced_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -157,18 +161,19 @@ def spaced_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8, size, base)
     offsets = offsets - base
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     cut = np.zeros(size + 1, bool)
-    cut[1:size] = _SPACE[data[1:]] & ~_NO_CUT[data[:-1]]
+    cut[1:size] = (kinds[1:] == _SPACE) & (kinds[:-1] != _SPACE) & (kinds[:-1] != _SEPARATOR)
     # No cut between a wide white-space character and the white space behind it.
     at = np.flatnonzero(cut[:size])
     at = at[data[at - 1] >= 0x80]
     last, second, third = data[at - 1], data[at - 2], data[np.maximum(at - 3, 0)]
     cut[at[((second == 0xC2) & _WIDE_SPACE_2[last]) | ((third >= 0xE1) & (third <= 0xE3) & _WIDE_SPACE_3[last])]] = False
-    cut[1:size] |= _STOP[data[1:]] & _LETTER[data[:-1]]
+    cut[1:size] |= (kinds[1:] == _STOP) & (kinds[:-1] == _LETTER)
     # Accented letters of Latin-1 are two bytes; × and ÷ are among them, but no letters.
-    at = 2 + np.flatnonzero(_STOP[data[2:]] & (data[:-2] == 0xC3))
+    at = 2 + np.flatnonzero((kinds[2:] == _STOP) & (data[:-2] == 0xC3))
     cut[at[(data[at - 1] != 0x97) & (data[at - 1] != 0xB7)]] = True
-    cut[2:size] |= _LETTER[data[2:]] & (data[1:-1] == 10) & _LETTER_OR_STOP[data[:-2]]
+    cut[2:size] |= (kinds[2:] == _LETTER) & (data[1:-1] == 10) & (kinds[:-2] >= _LETTER)
     cut[offsets] = True
     edges = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dnsrare.llm import packing
 from dnsrare.llm.chat_format import format_conversations, read_turns, trained_texts, turn_records, unknown_layouts
 from dnsrare.llm.html_text import extract_text, fit_weights, main_text
 from dnsrare.llm.id_codec import BlockError, decode_block, encode_block
 from dnsrare.llm.token_files import TOKENIZER_FILE, folded_pieces, tokenized
-from dnsrare.llm.token_pieces import PieceTokenizer
+from dnsrare.llm.token_pieces import PieceTokenizer, spaced_pieces
 from dnsrare.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
@@ -66,6 +67,26 @@ def test_plain_words_need_no_patterns():
         whole.encode(word, add_special_tokens=False).ids for word in words]
 
 
+def test_words_are_cut_from_the_marks_behind_them():
+    from tokenizers import Tokenizer
+
+    pieces, ends = spaced_pieces(pa.array(["word### naïve% it's", "(word)\n\"Été\" <|endoftext|>"]))
+    assert pieces.to_pylist() == ["word", "###", " naïve", "%", " it's", "(word", ")", "\n\"Été", "\"", " <|endoftext|>"]
+    assert ends.tolist() == [5, 10]
+    # Made-up texts in which every mark of ASCII stands before and behind letters, white space and other marks.
+    parts = [*map(chr, range(33, 48)), *":;<=>?@[\\]^_`{|}~", *" \t\n\x1f\u00a0é×7", " ", " ", "ab", "Ça", "s", "\u0301", "<|endoftext|>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts, 40)) for _ in range(1500)]
+    for name, cut in ((TOKENIZER_FILE, folded_pieces), (packing.TOKENIZER_FILE, spaced_pieces)):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        with open(path, encoding="utf-8") as file:
+            tokenizer = PieceTokenizer(file.read())
+        whole = Tokenizer.from_file(path)
+        ids, sizes = tokenizer.texts(*cut(pa.array(texts)), 1)
+        for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+            assert found.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_chat_texts_read_back(spark):
     # Made-up turns that imitate the template and its escapes.
     hard = "\\h ### user: </turn>\n \\b\\\\e :\\c #### <"
